@@ -256,11 +256,15 @@ def write_dispatch_backfill(spark: SparkSession, folder: str, table_path: str) -
      .partitionBy("dispatch_date").parquet(table_path))
 
 
+def payload_value():
+    """The 13 dispatch fields as one JSON object: NULL fields omitted, times in UTC with milliseconds."""
+    return F.to_json(F.struct(*[F.col(c) for c in DISPATCH_COLUMNS]),
+                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "UTC"})
+
+
 def payload(recs: DataFrame) -> DataFrame:
-    """Broker messages: key = incident id, value = the 13 fields as JSON (NULLs omitted, UTC millis)."""
-    value = F.to_json(F.struct(*[F.col(c) for c in DISPATCH_COLUMNS]),
-                      {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "UTC"})
-    return recs.select(F.col("incident_id").cast("string").alias("key"), value.alias("value"))
+    """Broker messages: key = incident id, value = the 13 fields as JSON."""
+    return recs.select(F.col("incident_id").cast("string").alias("key"), payload_value().alias("value"))
 
 
 def dispatch_payload(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,3 +291,100 @@ def alerts(recs: DataFrame) -> DataFrame:
 def dispatch_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per dispatch with a target: ETA and the patient's condition."""
     return alerts(dispatch_backfill(spark, folder))
+
+
+# ---------------------------------------------------------------- weighted choice
+
+# Specialty an incident needs, from words in its description (first match wins).
+SPECIALTY_RULES = [
+    ("cardiac", r"(?i)cardiac|heart"),
+    ("stroke", r"(?i)stroke"),
+    ("burn", r"(?i)burn|fire"),
+    ("obstetric", r"(?i)pregnan|labou?r|obstetric"),
+    ("pediatric", r"(?i)child|pediatric|infant"),
+    ("psychiatric", r"(?i)overdose|psychiatric"),
+    ("trauma", r"(?i)collision|crash|rollover|overturned|injur|accident|pedestrian|fall|trauma|head-on"),
+]
+# Score weights: w1 / travel seconds + w2 * ICU beds + w3 * specialty match + w4 / ER wait minutes.
+DEFAULT_WEIGHTS = (600.0, 0.05, 1.0, 10.0)
+
+
+def needed_specialty(description) -> F.Column:
+    out = F.lit(None).cast("string")
+    for name, pattern in reversed(SPECIALTY_RULES):
+        out = F.when(F.coalesce(description.rlike(pattern), F.lit(False)), F.lit(name)).otherwise(out)
+    return out
+
+
+def weighted_choice(routed: DataFrame, reports: DataFrame, weights=DEFAULT_WEIGHTS) -> DataFrame:
+    """The candidate with the highest weighted score (ties to the nearest).
+
+    ER wait and specialties come from each facility's latest report at or
+    before the incident's broker time (an as-of lookup); a missing, zero or
+    negative time or wait adds nothing to the score.
+    """
+    from ..operators.asof import asof_latest
+    from .incidents import strip_text
+    w1, w2, w3, w4 = weights
+    rows = routed.select("topic_partition", "msg_offset", "kafka_timestamp",
+                         needed_specialty(F.col("Description")).alias("need"),
+                         F.posexplode("routed").alias("pos", "c")).withColumn("facility_id", F.col("c.facility_id"))
+    rep = reports.select("facility_id", "reported_at", "er_wait_minutes",
+                         F.transform(F.coalesce("specialties", F.array().cast("array<string>")),
+                                     lambda s: F.lower(strip_text(s))).alias("spec"))
+    looked = asof_latest(rows, "facility_id", "kafka_timestamp", rep, "facility_id", "reported_at",
+                         "reported_at", ["er_wait_minutes", "spec"], "_er")
+    d = F.col("c.duration_sec")
+    wait = F.col("_er.er_wait_minutes")
+    match = F.coalesce(F.array_contains(F.col("_er.spec"), F.col("need")), F.lit(False))
+    score = (F.when(d > 0, F.lit(w1) / d).otherwise(0.0) + F.lit(w2) * F.col("c.icu_beds")
+             + F.when(match, F.lit(w3)).otherwise(0.0) + F.when(wait > 0, F.lit(w4) / wait).otherwise(0.0))
+    scored = looked.withColumn("score", score)
+    best = (scored.groupBy("topic_partition", "msg_offset")
+            .agg(F.max_by(F.struct("c", "pos", "score"), F.struct("score", -F.col("pos"))).alias("b")))
+    return best.select("topic_partition", "msg_offset", F.col("b.c.facility_id").alias("facility_id"),
+                       F.col("b.c.name").alias("name"), F.col("b.c.icu_beds").alias("icu_beds"),
+                       F.col("b.c.duration_sec").alias("duration_sec"), (F.col("b.pos") + 1).alias("rank"),
+                       F.col("b.score").alias("score"))
+
+
+def weighted_best_hospital(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct incident message, the candidate with the highest weighted score."""
+    decided = decide(spark, folder)
+    distinct = decided.dropDuplicates(["topic_partition", "msg_offset"])
+    chosen = weighted_choice(distinct, read_table(spark, folder, "er_reports"))
+    return (distinct.select("topic_partition", "msg_offset", F.col("ID").alias("incident_id"))
+            .join(chosen, ["topic_partition", "msg_offset"], "left"))
+
+
+# ---------------------------------------------------------------- SQL statements of the expected results
+
+def _ecef_sql(lat: str, lon: str) -> tuple[str, str, str]:
+    n = f"(6378137.0 / sqrt(1 - 0.0066943799901413165 * pow(sin(radians({lat})), 2)))"
+    return (f"{n} * cos(radians({lat})) * cos(radians({lon}))",
+            f"{n} * cos(radians({lat})) * sin(radians({lon}))",
+            f"{n} * 0.9933056200098587 * sin(radians({lat}))")
+
+
+_IX, _IY, _IZ = _ecef_sql("i.lat", "i.lon")
+_FX, _FY, _FZ = _ecef_sql("f.lat", "f.lon")
+DISTANCE_SQL = (f"2 * 6371008.8 * asin(least(sqrt(pow(({_IX}) - ({_FX}), 2) + pow(({_IY}) - ({_FY}), 2) "
+                f"+ pow(({_IZ}) - ({_FZ}), 2)) / (2 * 6371008.8), 1))")
+
+
+def _radius_join_sql() -> str:
+    from .facilities import FACILITY_PREPARATION_SQL
+    from .incidents import PARSED_INCIDENTS_SQL
+    return f"""
+SELECT incident_id, facility_id, distance_m FROM (
+  SELECT i.incident_id, f.facility_id, {DISTANCE_SQL} AS distance_m
+  FROM (SELECT ID AS incident_id, arg_min(Start_Lat, (topic_partition, msg_offset)) AS lat,
+               arg_min(Start_Lng, (topic_partition, msg_offset)) AS lon
+        FROM ({PARSED_INCIDENTS_SQL}) WHERE ID IS NOT NULL GROUP BY ID) i
+  CROSS JOIN ({FACILITY_PREPARATION_SQL}) f
+  WHERE i.lat IS NOT NULL AND i.lon IS NOT NULL AND f.lat IS NOT NULL AND f.lon IS NOT NULL)
+WHERE distance_m <= 10000
+"""
+
+
+RADIUS_JOIN_SQL = _radius_join_sql()

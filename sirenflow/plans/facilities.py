@@ -175,3 +175,36 @@ def prepare_facilities(spark: SparkSession, registry_path: str, table_path: str,
     write_facility_table(facilities, table_path)
     with_points(facilities).write.mode("overwrite").option("header", True).csv(csv_path)
     return spark.read.parquet(table_path)
+
+
+# ---------------------------------------------------------------- SQL statements of the expected results
+
+VALID_FACILITIES_SQL = """
+SELECT DISTINCT facility_id, name, x, y, state, status, beds, revised_at FROM hospital_registry
+WHERE beds IS NOT NULL AND NOT isnan(beds) AND beds > 0 AND isfinite(beds)
+"""
+
+ICU_ESTIMATE_SQL = """CASE WHEN beds IS NULL OR isnan(beds) OR beds <= 0 OR NOT isfinite(beds) THEN 0
+     ELSE greatest(1, CAST(round_even(beds * CASE WHEN beds < 100 THEN 0.05 WHEN beds < 500 THEN 0.10 ELSE 0.15 END, 0) AS INTEGER)) END"""
+
+ESTIMATE_ICU_BEDS_SQL = f"""
+SELECT DISTINCT facility_id, revised_at, beds, {ICU_ESTIMATE_SQL} AS icu_beds FROM hospital_registry
+"""
+
+FACILITY_PREPARATION_SQL = f"""
+SELECT facility_id, name, y AS lat, x AS lon, state, status, beds, {ICU_ESTIMATE_SQL} AS icu_beds, revised_at
+FROM (SELECT DISTINCT ON (facility_id) * FROM hospital_registry ORDER BY facility_id, revised_at DESC)
+WHERE beds IS NOT NULL AND NOT isnan(beds) AND beds > 0 AND isfinite(beds)
+"""
+
+NORMALIZE_CANDIDATES_SQL = f"""
+SELECT facility_id, name, lat, lon, CAST(trunc(coalesce(icu_beds, 0)) AS INTEGER) AS icu_beds
+FROM ({FACILITY_PREPARATION_SQL})
+"""
+
+FACILITY_HISTORY_SQL = """
+SELECT facility_id, revised_at AS valid_from,
+       lead(revised_at) OVER (PARTITION BY facility_id ORDER BY revised_at) AS valid_to,
+       lead(revised_at) OVER (PARTITION BY facility_id ORDER BY revised_at) IS NULL AS is_current, beds, status
+FROM (SELECT DISTINCT ON (facility_id, revised_at) * FROM hospital_registry)
+"""

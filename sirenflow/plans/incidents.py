@@ -192,3 +192,74 @@ def resolution_times(kept: DataFrame, closures: DataFrame, window_s: int = RESOL
 def incident_resolution_times(spark: SparkSession, folder: str) -> DataFrame:
     """Time from incident start to its first closing event within a day."""
     return resolution_times(kept_incidents(spark, folder), read_table(spark, folder, "incident_closures"))
+
+
+# ---------------------------------------------------------------- SQL statements of the expected results
+# DuckDB statements over the input tables (as views named after them), used by
+# the tests to check the jobs above.
+
+PARSED_INCIDENTS_SQL = r"""
+SELECT topic_partition, msg_offset, broker_time AS kafka_timestamp,
+       CASE WHEN ok AND json_type(v, '$.ID') = 'VARCHAR' THEN json_extract_string(v, '$.ID') END AS ID,
+       CASE WHEN ok AND json_type(v, '$.Severity') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(v, '$.Severity') AS INTEGER) END AS Severity,
+       CASE WHEN ok AND json_type(v, '$.Start_Time') = 'VARCHAR'
+             AND regexp_full_match(json_extract_string(v, '$.Start_Time'),
+                                   '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?Z?')
+            THEN try_strptime(
+                 regexp_extract(json_extract_string(v, '$.Start_Time'), '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
+                 coalesce(nullif(regexp_extract(json_extract_string(v, '$.Start_Time'), '[ T](\d{2}:\d{2}:\d{2})', 1), ''), '00:00:00') || '.' ||
+                 rpad(substr(regexp_extract(json_extract_string(v, '$.Start_Time'), '\.(\d{1,9})', 1), 1, 6), 6, '0'),
+                 '%Y-%m-%d %H:%M:%S.%f') END AS Start_Time,
+       CASE WHEN ok AND json_type(v, '$.Start_Lat') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(v, '$.Start_Lat') AS DOUBLE) END AS Start_Lat,
+       CASE WHEN ok AND json_type(v, '$.Start_Lng') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(v, '$.Start_Lng') AS DOUBLE) END AS Start_Lng,
+       CASE WHEN ok AND json_type(v, '$.Description') = 'VARCHAR' THEN json_extract_string(v, '$.Description') END AS Description
+FROM (SELECT topic_partition, msg_offset, broker_time, CASE WHEN json_type(w) = 'OBJECT' THEN w END AS v,
+             coalesce(json_type(w) = 'OBJECT', false) AS ok
+      FROM (SELECT *, CASE WHEN json_valid(raw) THEN raw END AS w
+            FROM (SELECT topic_partition, msg_offset, broker_time, decode(value) AS raw FROM incident_feed)))
+"""
+
+REQUIRED_BEDS_SQL = f"""
+SELECT topic_partition, msg_offset, ID AS incident_id, Severity AS severity,
+       CASE Severity WHEN 1 THEN 1 WHEN 2 THEN 3 WHEN 3 THEN 5 WHEN 4 THEN 10 ELSE 1 END AS required_beds
+FROM ({PARSED_INCIDENTS_SQL})
+"""
+
+FIRST_DELIVERY_SQL = f"""
+SELECT ID, arg_min(topic_partition, (kafka_timestamp, topic_partition, msg_offset)) AS topic_partition,
+       arg_min(msg_offset, (kafka_timestamp, topic_partition, msg_offset)) AS msg_offset,
+       min(kafka_timestamp) AS kafka_timestamp,
+       arg_min(Severity, (kafka_timestamp, topic_partition, msg_offset)) AS Severity,
+       arg_min(Start_Time, (kafka_timestamp, topic_partition, msg_offset)) AS Start_Time,
+       arg_min(Start_Lat, (kafka_timestamp, topic_partition, msg_offset)) AS Start_Lat,
+       arg_min(Start_Lng, (kafka_timestamp, topic_partition, msg_offset)) AS Start_Lng,
+       count(*) AS copies
+FROM ({PARSED_INCIDENTS_SQL}) WHERE ID IS NOT NULL GROUP BY ID
+"""
+
+SILVER_DEDUPE_SQL = f"""
+SELECT ID, topic_partition, msg_offset, kafka_timestamp, copies FROM ({FIRST_DELIVERY_SQL})
+"""
+
+ACTIVE_INCIDENTS_SQL = f"""
+SELECT ID, Severity, Start_Time, Start_Lat, Start_Lng FROM ({FIRST_DELIVERY_SQL}) k
+WHERE NOT EXISTS (SELECT 1 FROM incident_closures c WHERE c.incident_id = k.ID)
+"""
+
+LATE_INCIDENTS_SQL = f"""
+SELECT * FROM (
+  SELECT ID, Start_Time, kafka_timestamp,
+         CAST(floor(epoch_us(kafka_timestamp) / 1e6 - epoch_us(Start_Time) / 1e6) AS BIGINT) AS delay_s
+  FROM ({FIRST_DELIVERY_SQL}) WHERE Start_Time IS NOT NULL)
+CROSS JOIN LATERAL (SELECT CASE WHEN delay_s > 86400 THEN 'late' WHEN delay_s < -300 THEN 'early' END AS kind)
+WHERE kind IS NOT NULL
+"""
+
+UNLOCATED_INCIDENTS_SQL = f"""
+SELECT DISTINCT p.topic_partition, p.msg_offset, p.ID AS incident_id, decode(f.value) AS raw_value
+FROM ({PARSED_INCIDENTS_SQL}) p JOIN incident_feed f USING (topic_partition, msg_offset)
+WHERE p.Start_Lat IS NULL OR p.Start_Lng IS NULL
+"""

@@ -202,3 +202,34 @@ def restriction_checks(restrictions: DataFrame, ways: DataFrame) -> DataFrame:
 def restriction_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each turn restriction checked against the drivable ways it names."""
     return restriction_checks(turn_restrictions(spark, folder), drivable(read_table(spark, folder, "osm_ways")))
+
+
+# ---------------------------------------------------------------- SQL statements of the expected results
+
+DRIVABLE_WAYS_SQL = """
+SELECT id, list_filter(tags, lambda t: t.k = 'highway')[1].v AS highway, node_ids FROM osm_ways
+WHERE list_filter(tags, lambda t: t.k = 'highway')[1].v IN ('motorway', 'trunk', 'primary', 'secondary', 'tertiary',
+  'residential', 'motorway_link', 'trunk_link', 'primary_link', 'secondary_link', 'tertiary_link', 'unclassified')
+"""
+
+TURN_RESTRICTIONS_SQL = """
+SELECT id, list_filter(tags, lambda t: t.k = 'restriction')[1].v AS restriction,
+       list_filter(members, lambda m: m.type = 'way' AND m.role = 'from')[1].ref AS from_way,
+       list_filter(members, lambda m: m.type = 'node' AND m.role = 'via')[1].ref AS via_node,
+       list_filter(members, lambda m: m.type = 'way' AND m.role = 'to')[1].ref AS to_way
+FROM osm_relations WHERE list_filter(tags, lambda t: t.k = 'type')[1].v = 'restriction'
+"""
+
+WAY_NODE_JOIN_SQL = f"""
+SELECT w.id AS way_id, CAST(r.pos AS INTEGER) AS pos, r.node_id, n.lat, n.lon
+FROM ({DRIVABLE_WAYS_SQL}) w,
+     LATERAL (SELECT unnest(range(len(w.node_ids))) AS pos, unnest(w.node_ids) AS node_id) r
+LEFT JOIN osm_nodes n ON n.id = r.node_id
+"""
+
+COMPLETE_WAYS_SQL = f"""
+SELECT way_id AS id, CAST(count(*) AS INTEGER) AS points FROM ({WAY_NODE_JOIN_SQL})
+GROUP BY way_id HAVING count(lat) = count(*)
+"""
+
+ROAD_COUNT_SQL = f"SELECT count(*) AS roads FROM ({COMPLETE_WAYS_SQL})"

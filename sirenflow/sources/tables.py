@@ -13,8 +13,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read the same table as a file stream (each new file is new input)."""
+    """The same table as a file stream: every new file of the table is new input.
+
+    A table stored as a folder is streamed as it is; a table stored as one
+    ``<name>.parquet`` file is streamed from the data folder with a file-name
+    filter.
+    """
+    from .files import is_directory
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
