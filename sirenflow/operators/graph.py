@@ -66,7 +66,7 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def least_cost_to_targets(seeds: DataFrame, transitions: DataFrame, cutoff: float,
-                          max_rounds: int = 1000) -> DataFrame:
+                          max_rounds: int = 1000, tolerance: float = 1e-6) -> DataFrame:
     """Least (cost, length) from every state to every target within ``cutoff``.
 
     seeds:        (state, target, cost, length) starting labels at the targets.
@@ -76,6 +76,10 @@ def least_cost_to_targets(seeds: DataFrame, transitions: DataFrame, cutoff: floa
     ``cost`` is the least total and ``length`` the least length among
     least-cost routes. Raises :class:`NotConverged` after ``max_rounds``.
 
+    Costs within ``tolerance`` count as equal: sums of the same edges in a
+    different order differ in the last bits, and without the tolerance such
+    rounding noise would keep "improving" labels round after round.
+
     Per round, the merged best-so-far table is written to the shared folder
     with a flag on the rows that improved; the next frontier is those rows.
     One job per round, plans never grow and a lost executor only replays the
@@ -107,8 +111,9 @@ def least_cost_to_targets(seeds: DataFrame, transitions: DataFrame, cutoff: floa
             cand = (stepped.groupBy(*keys).agg(F.min(F.struct("cost", "length")).alias("c"))
                     .select(*keys, F.col("c.cost").alias("_nc"), F.col("c.length").alias("_nl")))
             merged = best.select(*keys, "cost", "length").join(cand, on=keys, how="full_outer")
-            better = (F.col("cost").isNull() | (F.col("_nc") < F.col("cost"))
-                      | ((F.col("_nc") == F.col("cost")) & (F.col("_nl") < F.col("length"))))
+            tie = F.abs(F.col("_nc") - F.col("cost")) <= F.lit(tolerance)
+            better = (F.col("cost").isNull() | ((F.col("_nc") < F.col("cost")) & ~tie)
+                      | (tie & (F.col("_nl") < F.col("length") - F.lit(tolerance))))
             upd = F.coalesce(F.col("_nc").isNotNull() & better, F.lit(False))
             best = stages.write(merged.select(
                 *keys, F.when(upd, F.col("_nc")).otherwise(F.col("cost")).alias("cost"),

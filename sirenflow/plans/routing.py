@@ -128,12 +128,79 @@ def facility_nodes(facilities: DataFrame, cubes: DataFrame) -> DataFrame:
     return snapped.where(F.col("node_id").isNotNull()).select("facility_id", "node_id")
 
 
-def node_matrix(edges: DataFrame, targets: DataFrame, cutoff: float = MATRIX_CUTOFF_S) -> DataFrame:
+SHORTCUT_LEVELS = 4
+
+
+def way_shortcuts(edges: DataFrame, levels: int = SHORTCUT_LEVELS) -> DataFrame:
+    """Moves over runs of 2, 4, 8, ... consecutive edges of one way in one direction.
+
+    Each shortcut is the exact sum of the edges it spans, so adding them to
+    the search changes no result; a route along a way then needs a
+    logarithmic number of search rounds instead of one per segment. Shortcuts
+    are built by doubling inside each way (a join on way id and position), so
+    they grow with the map, at most ``levels`` times the edge count.
+    """
+    d = (F.col("edge_id") % 2).cast("int")
+    base = (edges.where(F.col("duration_s").isNotNull())
+            .select("way_id", d.alias("d"), F.when(d == 0, F.col("pos")).otherwise(-F.col("pos")).alias("seq"),
+                    F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
+                    F.col("duration_s").alias("cost"), F.col("length_m").alias("length")))
+    out, cur, span = [], base, 1
+    for _ in range(levels):
+        a = cur.alias("a")
+        b = cur.alias("b")
+        nxt = (a.join(b, (F.col("a.way_id") == F.col("b.way_id")) & (F.col("a.d") == F.col("b.d"))
+                      & (F.col("b.seq") == F.col("a.seq") + span) & (F.col("a.dst") == F.col("b.src")))
+               .select(F.col("a.way_id").alias("way_id"), F.col("a.d").alias("d"), F.col("a.seq").alias("seq"),
+                       F.col("a.src").alias("src"), F.col("b.dst").alias("dst"),
+                       (F.col("a.cost") + F.col("b.cost")).alias("cost"),
+                       (F.col("a.length") + F.col("b.length")).alias("length")))
+        out.append(nxt)
+        cur, span = nxt, span * 2
+    moves = out[0]
+    for m in out[1:]:
+        moves = moves.unionByName(m)
+    return moves.select("src", "dst", "cost", "length")
+
+
+def hop_closure(moves: DataFrame, hops: int, cutoff: float) -> DataFrame:
+    """Least (cost, length) over all routes of 1..``hops`` moves, per (src, dst).
+
+    Searching over this table advances up to ``hops`` edges per round, with
+    exactly the same least costs. Routes past ``cutoff`` and loops back to
+    the start are dropped, so the table stays local: about the number of
+    nodes within ``hops`` edges of each node.
+    """
+    def least(df: DataFrame) -> DataFrame:
+        return (df.groupBy("src", "dst").agg(F.min(F.struct("cost", "length")).alias("m"))
+                .select("src", "dst", "m.cost", "m.length"))
+    one = least(moves.where(F.col("cost").isNotNull() & (F.col("cost") >= 0)))
+    closure, cur = one, one
+    step = one.select(F.col("src").alias("_s"), F.col("dst").alias("_d"), F.col("cost").alias("_c"),
+                      F.col("length").alias("_l"))
+    for _ in range(hops - 1):
+        cur = least(cur.join(step, cur["dst"] == step["_s"])
+                    .select("src", F.col("_d").alias("dst"), (F.col("cost") + F.col("_c")).alias("cost"),
+                            (F.col("length") + F.col("_l")).alias("length"))
+                    .where((F.col("cost") <= cutoff) & (F.col("src") != F.col("dst"))))
+        closure = closure.unionByName(cur)
+    return least(closure)
+
+
+SEARCH_HOPS = 6
+
+
+def node_matrix(edges: DataFrame, targets: DataFrame, cutoff: float = MATRIX_CUTOFF_S,
+                shortcut_levels: int = 0, hops: int = SEARCH_HOPS) -> DataFrame:
     """(node_id, facility_id, duration_s, distance_m): least drive time from each node to each facility."""
     seeds = targets.select(F.col("node_id").alias("state"), F.col("facility_id").alias("target"),
                            F.lit(0.0).alias("cost"), F.lit(0.0).alias("length"))
     moves = edges.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
                          F.col("duration_s").alias("cost"), F.col("length_m").alias("length"))
+    if shortcut_levels:
+        moves = moves.unionByName(way_shortcuts(edges, shortcut_levels))
+    if hops > 1:
+        moves = hop_closure(moves, hops, cutoff)
     best = least_cost_to_targets(seeds, moves, cutoff)
     return best.select(F.col("state").alias("node_id"), F.col("target").alias("facility_id"),
                        F.col("cost").alias("duration_s"), F.col("length").alias("distance_m"))
@@ -153,7 +220,8 @@ def travel_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return node_matrix(edges, targets)
 
 
-def turn_matrix(edges: DataFrame, turns: DataFrame, targets: DataFrame, cutoff: float = MATRIX_CUTOFF_S) -> DataFrame:
+def turn_matrix(edges: DataFrame, turns: DataFrame, targets: DataFrame, cutoff: float = MATRIX_CUTOFF_S,
+                hops: int = SEARCH_HOPS) -> DataFrame:
     """As :func:`node_matrix`, but routes follow allowed turns only (the search state is an edge)."""
     seeds = (edges.join(targets, edges["to_node"] == targets["node_id"])
              .select(F.col("edge_id").alias("state"), F.col("facility_id").alias("target"),
@@ -161,6 +229,8 @@ def turn_matrix(edges: DataFrame, turns: DataFrame, targets: DataFrame, cutoff:
              .where(F.col("cost").isNotNull()))
     moves = turns.select(F.col("in_edge").alias("src"), F.col("out_edge").alias("dst"),
                          F.col("in_s").alias("cost"), F.col("in_m").alias("length"))
+    if hops > 1:
+        moves = hop_closure(moves, hops, cutoff)
     best = least_cost_to_targets(seeds, moves, cutoff)
     start = edges.select(F.col("edge_id").alias("state"), F.col("from_node").alias("node_id"))
     per_node = (best.join(start, "state")
