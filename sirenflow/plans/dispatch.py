@@ -388,3 +388,23 @@ WHERE distance_m <= 10000
 
 
 RADIUS_JOIN_SQL = _radius_join_sql()
+
+
+def _nearest_hospitals_sql() -> str:
+    from .facilities import FACILITY_PREPARATION_SQL
+    from .incidents import PARSED_INCIDENTS_SQL
+    return f"""
+SELECT topic_partition, msg_offset, incident_id, rank, facility_id, distance_m FROM (
+  SELECT i.topic_partition, i.msg_offset, i.ID AS incident_id, i.copy, f.facility_id, {DISTANCE_SQL} AS distance_m,
+         row_number() OVER (PARTITION BY i.topic_partition, i.msg_offset, i.copy
+                            ORDER BY {DISTANCE_SQL}, f.facility_id) AS rank
+  FROM (SELECT *, row_number() OVER (PARTITION BY topic_partition, msg_offset) AS copy,
+               Start_Lat AS lat, Start_Lng AS lon FROM ({PARSED_INCIDENTS_SQL})) i
+  JOIN ({FACILITY_PREPARATION_SQL}) f ON {DISTANCE_SQL} <= 10000
+  WHERE i.lat IS NOT NULL AND i.lon IS NOT NULL AND f.lat IS NOT NULL AND f.lon IS NOT NULL)
+WHERE rank <= 5
+"""
+
+
+# Candidate lists flattened to one row per (message, rank).
+NEAREST_HOSPITALS_SQL = _nearest_hospitals_sql()
