@@ -408,3 +408,16 @@ WHERE rank <= 5
 
 # Candidate lists flattened to one row per (message, rank).
 NEAREST_HOSPITALS_SQL = _nearest_hospitals_sql()
+
+
+def nearest_k_pairs(pairs: DataFrame, k: int = MAX_CANDIDATES, row_key: list[str] | None = None) -> DataFrame:
+    """Window form of the nearest-k cut for batch pair tables: rank per incident, keep the first k.
+
+    ``pairs`` holds one row per (incident row, facility) within the radius and a
+    unique incident row key. Catalyst plans the ``rank <= k`` filter as a
+    per-partition group limit before the shuffle.
+    """
+    from pyspark.sql import Window
+    key = row_key or ["topic_partition", "msg_offset"]
+    w = Window.partitionBy(*key).orderBy("distance_m", "facility_id")
+    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

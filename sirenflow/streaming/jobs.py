@@ -299,3 +299,69 @@ def dispatch_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     _drain(start_history_upsert(stream, f"{root}/facilities", store, f"{root}/table", f"{root}/checkpoint",
                                 available_now=True))
     return spark.read.parquet(f"{root}/table/current").select(*HISTORY_COLUMNS)
+
+
+# ---------------------------------------------------------------- windowed aggregates on the stream
+
+LATE_AFTER = "25 hours"
+
+
+def start_incident_window_counts(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = False):
+    """Incidents per hour of occurrence and severity, emitted once an hour can no longer change.
+
+    The first delivery of each ID is kept (state bounded by the watermark on
+    Start_Time, which copies of one incident share), reports more than a day late or over five minutes early are
+    dropped, and hourly windows on Start_Time are finalised by its watermark.
+    """
+    from ..functions.timeutil import epoch_seconds
+    parsed = parse_messages(stream).where(F.col("ID").isNotNull() & F.col("Start_Time").isNotNull())
+    first = parsed.withWatermark("Start_Time", LATE_AFTER).dropDuplicatesWithinWatermark(["ID"])
+    delay = epoch_seconds(F.col("kafka_timestamp")) - epoch_seconds(F.col("Start_Time"))
+    on_time = first.where((delay <= 86_400) & (delay >= -300))
+    counts = (on_time
+              .groupBy(F.window("Start_Time", "1 hour"), F.col("Severity").alias("severity"))
+              .agg(F.count(F.lit(1)).alias("incidents"))
+              .select(F.col("window.start").alias("window_start"), "severity", "incidents"))
+    writer = (counts.writeStream.format("parquet").outputMode("append").option("path", out_path)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def start_response_time_kpis(dispatches: DataFrame, out_path: str, checkpoint: str, available_now: bool = False):
+    """Hourly dispatch KPIs over a stream of dispatch records, emitted after the watermark passes the hour."""
+    d = F.col("travel_duration_seconds")
+    matched = d.isNotNull()
+    routable = matched & (d != -1.0)
+    first = (dispatches.where(F.col("incident_id").isNotNull())
+             .withWatermark("kafka_timestamp", "1 hour").dropDuplicatesWithinWatermark(["incident_id"]))
+    kpis = (first.groupBy(F.window("kafka_timestamp", "1 hour"))
+            .agg(F.count(F.lit(1)).alias("incidents"), F.count_if(matched).alias("matched"),
+                 F.count_if(matched & (d == -1.0)).alias("unroutable"),
+                 F.avg(F.when(routable, d)).alias("avg_travel_s"),
+                 F.percentile_approx(F.when(routable, d), 0.9, 10_000).alias("p90_travel_s"))
+            .select(F.col("window.start").alias("hour"), "incidents", "matched", "unroutable",
+                    "avg_travel_s", "p90_travel_s"))
+    writer = (kpis.writeStream.format("parquet").outputMode("append").option("path", out_path)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def start_resolution_join(incidents: DataFrame, closures: DataFrame, out_path: str, checkpoint: str,
+                          available_now: bool = False):
+    """Join incident and closure streams within a day of the start (a stream-stream left outer join).
+
+    Both sides carry watermarks, so join state is dropped a day after each
+    incident starts; incidents without a closure are emitted with NULLs once
+    the day has passed.
+    """
+    inc = (incidents.where(F.col("ID").isNotNull() & F.col("Start_Time").isNotNull())
+           .withWatermark("Start_Time", "1 hour").dropDuplicatesWithinWatermark(["ID"]))
+    c = closures.select(F.col("incident_id").alias("_cid"), "closed_at", "disposition").withWatermark("closed_at", "1 hour")
+    cond = F.expr("_cid = ID AND closed_at >= Start_Time AND closed_at <= Start_Time + INTERVAL 24 HOURS")
+    joined = inc.join(c, cond, "leftOuter").select("ID", "Start_Time", "closed_at", "disposition")
+    writer = (joined.writeStream.format("parquet").outputMode("append").option("path", out_path)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
