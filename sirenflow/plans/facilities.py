@@ -41,8 +41,11 @@ def current_facilities(registry: DataFrame) -> DataFrame:
     ``lat`` is the registry's y and ``lon`` its x, copied as they are. A
     partial aggregate per facility: revisions are combined map-side.
     """
-    latest = F.max_by(F.struct(*REGISTRY_COLUMNS), F.col("revised_at"))
-    cur = registry.groupBy("facility_id").agg(latest.alias("r")).select("r.*")
+    # One max_by per column (revisions of a facility differ in revised_at), so
+    # columns a consumer does not use are pruned from the scan.
+    cur = registry.groupBy("facility_id").agg(
+        *[F.max_by(c, "revised_at").alias(c) for c in REGISTRY_COLUMNS if c not in ("facility_id", "revised_at")],
+        F.max("revised_at").alias("revised_at"))
     return (cur.where(beds_usable(F.col("beds")))
             .select("facility_id", "name", F.col("y").alias("lat"), F.col("x").alias("lon"),
                     "state", "status", "beds", icu_rule(F.col("beds")).alias("icu_beds"), "revised_at"))
