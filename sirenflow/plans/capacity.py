@@ -124,3 +124,16 @@ SELECT facility_id, CAST(timezone('UTC', reported_at) AS DATE) AS day, count(*)
          , []) AS specialties
 FROM er_reports GROUP BY ALL
 """
+
+
+def _heatmap_sql() -> str:
+    from .facilities import FACILITY_PREPARATION_SQL
+    return f"""
+SELECT floor(f.lat * 10) / 10 AS cell_lat, floor(f.lon * 10) / 10 AS cell_lon, count(*) AS facilities,
+       CAST(sum(c.icu_beds_total) AS BIGINT) AS icu_total, CAST(sum(c.icu_beds_available) AS BIGINT) AS icu_available
+FROM ({LIVE_CAPACITY_SQL}) c JOIN ({FACILITY_PREPARATION_SQL}) f USING (facility_id)
+GROUP BY ALL
+"""
+
+
+CAPACITY_HEATMAP_SQL = _heatmap_sql()

@@ -378,8 +378,8 @@ def _radius_join_sql() -> str:
     return f"""
 SELECT incident_id, facility_id, distance_m FROM (
   SELECT i.incident_id, f.facility_id, {DISTANCE_SQL} AS distance_m
-  FROM (SELECT ID AS incident_id, arg_min(Start_Lat, (topic_partition, msg_offset)) AS lat,
-               arg_min(Start_Lng, (topic_partition, msg_offset)) AS lon
+  FROM (SELECT ID AS incident_id, arg_min_null(Start_Lat, (topic_partition, msg_offset)) AS lat,
+               arg_min_null(Start_Lng, (topic_partition, msg_offset)) AS lon
         FROM ({PARSED_INCIDENTS_SQL}) WHERE ID IS NOT NULL GROUP BY ID) i
   CROSS JOIN ({FACILITY_PREPARATION_SQL}) f
   WHERE i.lat IS NOT NULL AND i.lon IS NOT NULL AND f.lat IS NOT NULL AND f.lon IS NOT NULL)

@@ -211,3 +211,13 @@ SELECT facility_id, revised_at AS valid_from,
        lead(revised_at) OVER (PARTITION BY facility_id ORDER BY revised_at) IS NULL AS is_current, beds, status
 FROM (SELECT DISTINCT ON (facility_id, revised_at) * FROM hospital_registry)
 """
+
+SILVER_CAST_SQL = """
+SELECT facility_id, revised_at,
+       CASE WHEN upper(trim(status)) IN ('OPEN', 'CLOSED') THEN upper(trim(status)) ELSE 'UNKNOWN' END AS status_code,
+       upper(trim(state)) AS state_code,
+       CASE WHEN beds > 0 AND isfinite(beds) THEN beds END AS beds_value,
+       CASE WHEN isfinite(x) AND isfinite(y) THEN x END AS lon,
+       CASE WHEN isfinite(x) AND isfinite(y) THEN y END AS lat
+FROM (SELECT DISTINCT ON (facility_id, revised_at) * FROM hospital_registry)
+"""

@@ -229,13 +229,13 @@ FROM ({PARSED_INCIDENTS_SQL})
 """
 
 FIRST_DELIVERY_SQL = f"""
-SELECT ID, arg_min(topic_partition, (kafka_timestamp, topic_partition, msg_offset)) AS topic_partition,
-       arg_min(msg_offset, (kafka_timestamp, topic_partition, msg_offset)) AS msg_offset,
+SELECT ID, arg_min_null(topic_partition, (kafka_timestamp, topic_partition, msg_offset)) AS topic_partition,
+       arg_min_null(msg_offset, (kafka_timestamp, topic_partition, msg_offset)) AS msg_offset,
        min(kafka_timestamp) AS kafka_timestamp,
-       arg_min(Severity, (kafka_timestamp, topic_partition, msg_offset)) AS Severity,
-       arg_min(Start_Time, (kafka_timestamp, topic_partition, msg_offset)) AS Start_Time,
-       arg_min(Start_Lat, (kafka_timestamp, topic_partition, msg_offset)) AS Start_Lat,
-       arg_min(Start_Lng, (kafka_timestamp, topic_partition, msg_offset)) AS Start_Lng,
+       arg_min_null(Severity, (kafka_timestamp, topic_partition, msg_offset)) AS Severity,
+       arg_min_null(Start_Time, (kafka_timestamp, topic_partition, msg_offset)) AS Start_Time,
+       arg_min_null(Start_Lat, (kafka_timestamp, topic_partition, msg_offset)) AS Start_Lat,
+       arg_min_null(Start_Lng, (kafka_timestamp, topic_partition, msg_offset)) AS Start_Lng,
        count(*) AS copies
 FROM ({PARSED_INCIDENTS_SQL}) WHERE ID IS NOT NULL GROUP BY ID
 """
@@ -263,3 +263,30 @@ SELECT DISTINCT p.topic_partition, p.msg_offset, p.ID AS incident_id, decode(f.v
 FROM ({PARSED_INCIDENTS_SQL}) p JOIN incident_feed f USING (topic_partition, msg_offset)
 WHERE p.Start_Lat IS NULL OR p.Start_Lng IS NULL
 """
+
+RESOLUTION_TIMES_SQL = f"""
+SELECT k.ID, k.Start_Time,
+       min(c.closed_at) AS closed_at,
+       arg_min_null(c.disposition, (c.closed_at, c.disposition IS NULL, c.disposition)) AS disposition,
+       (epoch_us(min(c.closed_at)) - epoch_us(k.Start_Time)) / 60e6 AS minutes
+FROM ({FIRST_DELIVERY_SQL}) k
+LEFT JOIN incident_closures c ON c.incident_id = k.ID AND c.closed_at >= k.Start_Time
+     AND c.closed_at <= k.Start_Time + INTERVAL 24 HOURS
+WHERE k.Start_Time IS NOT NULL
+GROUP BY k.ID, k.Start_Time
+"""
+
+# White space for the SQL statements: ASCII, the 0x1c-0x1f separators and the Unicode spaces, as literal characters.
+_SQL_SPACE = "\\s\\x0b\\x1c-\\x1f" + "".join(chr(c) for c in [0x85, 0xA0, 0x1680, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]) \
+    + chr(0x2000) + "-" + chr(0x200A)
+
+CLEAN_INCIDENTS_SQL = f"""
+SELECT ID, arg_min_null(CASE WHEN Severity BETWEEN 1 AND 4 THEN Severity END, o) AS Severity,
+       arg_min_null(Start_Time, o) AS Start_Time, arg_min_null(Start_Lat, o) AS Start_Lat, arg_min_null(Start_Lng, o) AS Start_Lng,
+       arg_min_null(nullif(regexp_replace(Description, '^[{_SQL_SPACE}]+|[{_SQL_SPACE}]+$', '', 'g'), ''), o) AS Description,
+       min(kafka_timestamp) AS kafka_timestamp
+FROM (SELECT *, (kafka_timestamp, topic_partition, msg_offset) AS o FROM ({PARSED_INCIDENTS_SQL}))
+WHERE ID IS NOT NULL AND Start_Time IS NOT NULL AND Start_Lat IS NOT NULL AND Start_Lng IS NOT NULL
+  AND Start_Lat BETWEEN -90 AND 90 AND Start_Lng BETWEEN -180 AND 180 AND NOT (Start_Lat = 0 AND Start_Lng = 0)
+GROUP BY ID
+"""

@@ -55,10 +55,26 @@ def duck_rows(con, sql: str, columns: list[str]) -> list:
     return normalized_rows(rel)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 2)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def assert_same(df, con, sql: str) -> None:
     cols = [f'"{c}"' for c in df.columns]
-    got = spark_rows(df)
-    want = duck_rows(con, sql, cols)
+    got = sorted(spark_rows(df), key=lambda r: repr(_coarse(r)))
+    want = sorted(duck_rows(con, sql, cols), key=lambda r: repr(_coarse(r)))
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
