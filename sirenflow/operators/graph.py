@@ -39,11 +39,13 @@ class _Stages:
         self.made: list[str] = []
         self.n = 0
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, rolling: bool = True) -> DataFrame:
+        """Write and read back; ``rolling`` tables may be removed once superseded."""
         self.n += 1
         path = f"{self.root}/t{self.n:05d}"
         df.write.mode("errorifexists").parquet(path)
-        self.made.append(path)
+        if rolling:
+            self.made.append(path)
         return self.spark.read.parquet(path)
 
     def drop_all_but(self, keep: int) -> None:
@@ -91,7 +93,7 @@ def least_cost_to_targets(seeds: DataFrame, transitions: DataFrame, cutoff: floa
     stages = _Stages(spark, "search")
     back = stages.write(transitions.where(F.col("cost").isNotNull() & (F.col("cost") >= 0))
                         .select(F.col("dst").alias("state"), F.col("src").alias("prev"),
-                                F.col("cost").alias("w"), F.col("length").alias("l")))
+                                F.col("cost").alias("w"), F.col("length").alias("l")), rolling=False)
     # The static side stays cached with its partitioning on ``state``, so the
     # per-round join only shuffles the (small) frontier.
     back = back.repartition(parts, "state").persist()
