@@ -105,6 +105,7 @@ class RoutingStore:
 
     node_cubes: DataFrame
     node_costs: DataFrame
+    matrix: DataFrame
     broadcast_nodes: bool
     broadcast_costs: bool
 
@@ -118,14 +119,16 @@ def build_routing_store(spark: SparkSession, folder: str, path: str) -> RoutingS
     """Compute the road-node cubes and the per-node travel costs and write them under ``path``."""
     edges, cubes, targets = routing.routing_inputs(spark, folder)
     cubes.write.mode("overwrite").parquet(f"{path}/node_cubes")
-    node_costs(routing.node_matrix(edges, targets)).write.mode("overwrite").parquet(f"{path}/node_costs")
+    routing.node_matrix(edges, targets).write.mode("overwrite").parquet(f"{path}/matrix")
+    node_costs(spark.read.parquet(f"{path}/matrix")).write.mode("overwrite").parquet(f"{path}/node_costs")
     return load_routing_store(spark, path)
 
 
 def load_routing_store(spark: SparkSession, path: str) -> RoutingStore:
     cubes = spark.read.parquet(f"{path}/node_cubes")
     costs = spark.read.parquet(f"{path}/node_costs")
-    return RoutingStore(cubes, costs, _checked_broadcast(cubes), _checked_broadcast(costs))
+    matrix = spark.read.parquet(f"{path}/matrix")
+    return RoutingStore(cubes, costs, matrix, _checked_broadcast(cubes), _checked_broadcast(costs))
 
 
 _STORES: dict[tuple[str, str], str] = {}

@@ -215,9 +215,13 @@ def routing_inputs(spark: SparkSession, folder: str):
 
 
 def travel_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Least drive time and route length from every road node to every facility within 30 minutes."""
-    edges, _, targets = routing_inputs(spark, folder)
-    return node_matrix(edges, targets)
+    """Least drive time and route length from every road node to every facility within 30 minutes.
+
+    The matrix is stored once per map and facility table (the routing store
+    that dispatch looks up) and read from there.
+    """
+    from .dispatch import routing_store
+    return routing_store(spark, folder).matrix
 
 
 def turn_matrix(edges: DataFrame, turns: DataFrame, targets: DataFrame, cutoff: float = MATRIX_CUTOFF_S,
