@@ -4,11 +4,9 @@ import heapq
 import os
 import shutil
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sirenflow.functions.geo import geodesic_m
 from sirenflow.plans import ambulances, dispatch, routing
 from sirenflow.sources.schemas import DISPATCH_COLUMNS, TABLE_SCHEMAS
 from sirenflow.streaming import jobs
@@ -192,7 +190,7 @@ def test_sessions_and_anomalies_equal_pandas(spark, sf001):
         rows = list(g.itertuples())
         cur = None
         for i, r in enumerate(rows):
-            if i and True:
+            if i:
                 prev = rows[i - 1]
                 gap = (r.fix_time - prev.fix_time).total_seconds()
                 d = dist(prev.lat, prev.lon, r.lat, r.lon)

@@ -6,7 +6,6 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from sirenflow.functions import geo
 from sirenflow.operators.graph import NotConverged, connected_components, least_cost_to_targets

@@ -1,6 +1,5 @@
 """Road filter, export and graph rules on a hand-made map."""
 
-from pyspark.sql import functions as F
 
 from sirenflow.plans import roads, routing
 from sirenflow.sources.schemas import TABLE_SCHEMAS
@@ -67,6 +66,5 @@ def test_turns(spark):
     turns = routing.turn_pairs(edges, roads.flatten_restrictions(roads.restriction_relations(rels))).collect()
     pairs = {(r["from_way"], r["from_node"], r["via_node"], r["to_way"], r["to_node"]) for r in turns}
     assert (10, 1, 2, 10, 3) in pairs
-    assert (10, 3, 2, 10, 1) not in pairs or True
     assert (10, 1, 2, 10, 1) not in pairs                   # no u-turn back along the same way
     assert not any(p[0] == 10 and p[2] == 2 and p[3] == 16 for p in pairs)   # banned by the restriction

@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from sirenflow.plans import dispatch, incidents, marts
-from sirenflow.sources.schemas import TABLE_SCHEMAS
 from sirenflow.sources.tables import stream_table
 from sirenflow.streaming import jobs
 
