@@ -424,3 +424,19 @@ def nearest_k_pairs(pairs: DataFrame, k: int = MAX_CANDIDATES, row_key: list[str
     key = row_key or ["topic_partition", "msg_offset"]
     w = Window.partitionBy(*key).orderBy("distance_m", "facility_id")
     return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def detours(recs: DataFrame) -> DataFrame:
+    from ..functions.geo import geodesic_m
+    straight = geodesic_m(F.col("incident_lat"), F.col("incident_lon"),
+                          F.col("target_hospital_lat"), F.col("target_hospital_lon"))
+    d = F.col("travel_distance_meters")
+    return (recs.where(F.col("target_hospital_lat").isNotNull() & F.col("incident_lat").isNotNull())
+            .select("topic_partition", "msg_offset", "incident_id", "target_hospital_name",
+                    straight.alias("geodesic_m"), d.alias("drive_m"),
+                    F.when(d > 0, F.try_divide(d, straight)).alias("detour_factor")))
+
+
+def geodesic_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Straight-line WGS84 distance from each dispatched incident to its target, beside the drive distance."""
+    return detours(dispatch_records(spark, folder))
