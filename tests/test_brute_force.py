@@ -212,3 +212,32 @@ def test_sessions_and_anomalies_equal_pandas(spark, sf001):
     have = {(r.unit_id, r.session_start): (r.fixes, round(r.km, 6)) for r in got.itertuples()}
     assert have == want
     assert {r["fix_id"] for r in ambulances.anomalies(fixes).collect()} == flagged
+
+
+def test_asof_capacity_dispatch_follows_rule(spark, sf0001):
+    from sirenflow.functions.dispatch import REQUIRED_BEDS_BY_SEVERITY
+    from sirenflow.plans import capacity
+    from sirenflow.plans.incidents import parse_incidents
+    changes = {}
+    for r in spark.read.parquet(f"{sf0001}/icu_changes.parquet").dropDuplicates(["lsn"]).collect():
+        changes.setdefault(r["facility_id"], []).append((r["lsn"], r["commit_time"], r["op"], r["icu_beds_available"]))
+    kts = {(r["topic_partition"], r["msg_offset"]): r["kafka_timestamp"] for r in parse_incidents(spark, sf0001).collect()}
+    metrics = dispatch.travel_metrics(spark, sf0001).collect()
+    got = {}
+    for r in capacity.dispatch_asof_capacity(spark, sf0001).collect():
+        got.setdefault((r["topic_partition"], r["msg_offset"]), set()).add((r["facility_id"], r["icu_beds"]))
+    for m in metrics:
+        key = (m["topic_partition"], m["msg_offset"])
+        cands = list(m["candidates"])
+        if not cands:
+            assert got[key] == {(None, None)}
+            continue
+        beds = []
+        for c in cands:
+            seen = [e for e in changes.get(c["facility_id"], []) if e[1] <= kts[key]]
+            last = max(seen) if seen else None
+            beds.append(0 if last is None or last[2] == "d" or last[3] is None else last[3])
+        order = sorted(range(len(cands)), key=lambda i: ((cands[i]["duration_sec"] or float("inf")), i))
+        need = REQUIRED_BEDS_BY_SEVERITY.get(m["severity"], 1)
+        pick = next((i for i in order if beds[i] >= need), order[0])
+        assert got[key] == {(cands[pick]["facility_id"], beds[pick])}

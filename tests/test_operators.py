@@ -167,3 +167,24 @@ def test_hop_closure_keeps_least_costs(spark):
     plain = {(r[0], r[1]): (r[2], r[3]) for r in least_cost_to_targets(seeds, moves, 15.0).collect()}
     fast = {(r[0], r[1]): (r[2], r[3]) for r in least_cost_to_targets(seeds, hop_closure(moves, 4, 15.0), 15.0).collect()}
     assert plain == fast
+
+
+def test_asof_latest_equals_brute_force(spark):
+    import datetime as dt
+    from sirenflow.operators.asof import asof_latest
+    rnd = random.Random(21)
+    base = dt.datetime(2025, 1, 1)
+    events = []
+    for i in range(300):
+        t = base + dt.timedelta(seconds=rnd.randint(0, 6 * 86400))
+        events.append((rnd.randrange(4), t, int(t.timestamp()) * 10 + rnd.randrange(10), rnd.randint(0, 50)))
+    probes = [(j, rnd.randrange(5), base + dt.timedelta(seconds=rnd.randint(-3600, 8 * 86400))) for j in range(200)]
+    probes.append((999, 1, events[0][1]))          # a probe exactly at an event time sees that event
+    ev = spark.createDataFrame(events, "k long, t timestamp, o long, v int")
+    pr = spark.createDataFrame(probes, "pid long, k long, pt timestamp")
+    got = {r["pid"]: (None if r["m"] is None else r["m"]["v"])
+           for r in asof_latest(pr, "k", "pt", ev, "k", "t", "o", ["v"], "m").collect()}
+    for pid, k, pt in probes:
+        cands = [(o, v) for kk, t, o, v in events if kk == k and t <= pt]
+        want = max(cands)[1] if cands else None
+        assert got[pid] == want, (pid, got[pid], want)
