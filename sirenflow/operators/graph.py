@@ -67,6 +67,23 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Length tie-break folded into one double sort key: 1e-13 per metre stays far
+# below the cost tolerance for any real route, and a double key keeps the
+# per-round aggregation a hash aggregate with map-side combining (a minimum over
+# a struct is planned as a sort aggregate, about a third slower here).
+LENGTH_TIE_WEIGHT = 1e-13
+
+
+def least_pair(cost: str = "cost", length: str = "length") -> list:
+    """Aggregates picking the least cost and, among (near-)equal costs, the least length."""
+    key = F.col(cost) + F.col(length) * F.lit(LENGTH_TIE_WEIGHT)
+    return [F.min_by(cost, key).alias(cost), F.min_by(length, key).alias(length)]
+
+
+def _least(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*least_pair())
+
+
 def least_cost_to_targets(seeds: DataFrame, transitions: DataFrame, cutoff: float,
                           max_rounds: int = 1000, tolerance: float = 1e-6) -> DataFrame:
     """Least (cost, length) from every state to every target within ``cutoff``.
@@ -97,9 +114,8 @@ def least_cost_to_targets(seeds: DataFrame, transitions: DataFrame, cutoff: floa
     # The static side stays cached with its partitioning on ``state``, so the
     # per-round join only shuffles the (small) frontier.
     back = back.repartition(parts, "state").persist()
-    best = stages.write(seeds.where(F.col("cost") <= cutoff)
-                        .groupBy(*keys).agg(F.min(F.struct("cost", "length")).alias("b"))
-                        .select(*keys, "b.cost", "b.length", F.lit(True).alias("upd")))
+    best = stages.write(_least(seeds.where(F.col("cost") <= cutoff), keys)
+                        .select(*keys, "cost", "length", F.lit(True).alias("upd")))
     try:
         for _ in range(max_rounds):
             frontier = best.where(F.col("upd")).select(*keys, "cost", "length")
@@ -110,8 +126,7 @@ def least_cost_to_targets(seeds: DataFrame, transitions: DataFrame, cutoff: floa
                                (F.col("cost") + F.col("w")).alias("cost"),
                                (F.col("length") + F.col("l")).alias("length"))
                        .where(F.col("cost") <= F.lit(float(cutoff))))
-            cand = (stepped.groupBy(*keys).agg(F.min(F.struct("cost", "length")).alias("c"))
-                    .select(*keys, F.col("c.cost").alias("_nc"), F.col("c.length").alias("_nl")))
+            cand = _least(stepped, keys).select(*keys, F.col("cost").alias("_nc"), F.col("length").alias("_nl"))
             merged = best.select(*keys, "cost", "length").join(cand, on=keys, how="full_outer")
             tie = F.abs(F.col("_nc") - F.col("cost")) <= F.lit(tolerance)
             better = (F.col("cost").isNull() | ((F.col("_nc") < F.col("cost")) & ~tie)

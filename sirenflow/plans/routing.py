@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.roads import ONEWAY_BACKWARD, ONEWAY_FORWARD, speed_kmh, tag
-from ..operators.graph import connected_components, least_cost_to_targets
+from ..operators.graph import connected_components, least_cost_to_targets, least_pair
 from ..operators.spatial import cube_lists, nearest_within
 from ..sources.tables import read_table
 from . import facilities as fac
@@ -172,8 +172,7 @@ def hop_closure(moves: DataFrame, hops: int, cutoff: float) -> DataFrame:
     nodes within ``hops`` edges of each node.
     """
     def least(df: DataFrame) -> DataFrame:
-        return (df.groupBy("src", "dst").agg(F.min(F.struct("cost", "length")).alias("m"))
-                .select("src", "dst", "m.cost", "m.length"))
+        return df.groupBy("src", "dst").agg(*least_pair())
     one = least(moves.where(F.col("cost").isNotNull() & (F.col("cost") >= 0)))
     closure, cur = one, one
     step = one.select(F.col("src").alias("_s"), F.col("dst").alias("_d"), F.col("cost").alias("_c"),
@@ -237,12 +236,10 @@ def turn_matrix(edges: DataFrame, turns: DataFrame, targets: DataFrame, cutoff:
         moves = hop_closure(moves, hops, cutoff)
     best = least_cost_to_targets(seeds, moves, cutoff)
     start = edges.select(F.col("edge_id").alias("state"), F.col("from_node").alias("node_id"))
-    per_node = (best.join(start, "state")
-                .groupBy("node_id", F.col("target").alias("facility_id"))
-                .agg(F.min(F.struct("cost", "length")).alias("m")))
-    own = targets.select("node_id", "facility_id", F.struct(F.lit(0.0).alias("cost"), F.lit(0.0).alias("length")).alias("m"))
-    return (per_node.unionByName(own).groupBy("node_id", "facility_id").agg(F.min("m").alias("m"))
-            .select("node_id", "facility_id", F.col("m.cost").alias("duration_s"), F.col("m.length").alias("distance_m")))
+    per_node = best.join(start, "state").select("node_id", F.col("target").alias("facility_id"), "cost", "length")
+    own = targets.select("node_id", "facility_id", F.lit(0.0).alias("cost"), F.lit(0.0).alias("length"))
+    return (per_node.unionByName(own).groupBy("node_id", "facility_id").agg(*least_pair())
+            .select("node_id", "facility_id", F.col("cost").alias("duration_s"), F.col("length").alias("distance_m")))
 
 
 def travel_matrix_turns(spark: SparkSession, folder: str) -> DataFrame:
