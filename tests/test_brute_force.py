@@ -241,3 +241,35 @@ def test_asof_capacity_dispatch_follows_rule(spark, sf0001):
         need = REQUIRED_BEDS_BY_SEVERITY.get(m["severity"], 1)
         pick = next((i for i in order if beds[i] >= need), order[0])
         assert got[key] == {(cands[pick]["facility_id"], beds[pick])}
+
+
+def test_weighted_choice_equals_brute_force(spark, sf0001):
+    import re
+    from sirenflow.plans.incidents import parse_incidents
+    w1, w2, w3, w4 = dispatch.DEFAULT_WEIGHTS
+    reports = {}
+    for r in spark.read.parquet(f"{sf0001}/er_reports.parquet").collect():
+        reports.setdefault(r["facility_id"], []).append(r)
+    parsed = {(r["topic_partition"], r["msg_offset"]): r for r in parse_incidents(spark, sf0001).collect()}
+    got = {(r["topic_partition"], r["msg_offset"]): r["facility_id"]
+           for r in dispatch.weighted_best_hospital(spark, sf0001).collect()}
+    for m in dispatch.travel_metrics(spark, sf0001).collect():
+        key = (m["topic_partition"], m["msg_offset"])
+        p = parsed[key]
+        need = None
+        for name, pattern in dispatch.SPECIALTY_RULES:
+            if p["Description"] is not None and re.search(pattern.replace("(?i)", ""), p["Description"], re.I):
+                need = name
+                break
+        best = None
+        for i, c in enumerate(m["candidates"]):
+            seen = [r for r in reports.get(c["facility_id"], []) if r["reported_at"] <= p["kafka_timestamp"]]
+            last = max(seen, key=lambda r: r["reported_at"]) if seen else None
+            spec = [s.strip().lower() for s in (last["specialties"] or [])] if last else []
+            wait = last["er_wait_minutes"] if last else None
+            d = c["duration_sec"]
+            score = ((w1 / d if d > 0 else 0.0) + w2 * c["icu_beds"] + (w3 if need in spec else 0.0)
+                     + (w4 / wait if wait is not None and wait > 0 else 0.0))
+            if best is None or score > best[0] + 1e-9:
+                best = (score, c["facility_id"])
+        assert got[key] == (best[1] if best else None), key
