@@ -273,3 +273,27 @@ def test_weighted_choice_equals_brute_force(spark, sf0001):
             if best is None or score > best[0] + 1e-9:
                 best = (score, c["facility_id"])
         assert got[key] == (best[1] if best else None), key
+
+
+def test_snap_gps_equals_brute_force(spark, sf0001):
+    import math
+    from sirenflow.functions import geo
+
+    def ecef(la, lo):
+        p, l = math.radians(la), math.radians(lo)
+        n = geo.WGS84_A / math.sqrt(1 - geo.WGS84_E2 * math.sin(p) ** 2)
+        return n * math.cos(p) * math.cos(l), n * math.cos(p) * math.sin(l), n * (1 - geo.WGS84_E2) * math.sin(p)
+
+    edges = routing.load_edges(spark, sf0001)
+    nodes = [(r["node_id"], ecef(r["lat"], r["lon"]))
+             for r in routing.road_nodes(edges, spark.read.parquet(f"{sf0001}/osm_nodes.parquet")).collect()]
+    fixes = ambulances.valid_fixes(spark.read.parquet(f"{sf0001}/ambulance_fixes.parquet")).collect()
+    want = {}
+    for f in fixes:
+        p = ecef(f["lat"], f["lon"])
+        best = min(((2 * geo.MEAN_RADIUS * math.asin(min(math.dist(p, q) / (2 * geo.MEAN_RADIUS), 1)), nid)
+                    for nid, q in nodes), default=None)
+        if best is not None and best[0] <= routing.GPS_SNAP_RADIUS_M:
+            want[f["fix_id"]] = best[1]
+    got = {r["fix_id"]: r["node_id"] for r in ambulances.snap_gps_to_road(spark, sf0001).collect()}
+    assert got == want and want
