@@ -8,7 +8,6 @@ text's is the product over its words.
 
 from __future__ import annotations
 
-import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -18,37 +17,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .pieces import SPACE, WORDS, PieceTable
+from .pieces import SPACE, Lattice, PieceTable
 from .tables import schema_with
 from .words import slices
 
 #: Labelled texts per language that the probabilities are fitted on, and their longest length.
 SAMPLE_TEXTS, SAMPLE_LENGTH = 400, 20_000
-#: Longer words are cut into stretches of this length.
-STRETCH = 20
+#: A word with the space before it; longer words are cut into stretches.
+STRETCH = re.compile(r" ?\S{1,20}")
 REMEMBERED = 600_000
 UNDETERMINED = "und"
 ASCII_LETTER = re.compile("[A-Za-z]")
 
 
-class Lattice:
-    """The edges of many words' lattices, as arrays sorted by end and word."""
-
-    def __init__(self, words: list[str], piece_ids: dict[str, int], prefixes: dict) -> None:
-        unknown, found = len(piece_ids), []
-        for w, word in enumerate(words):
-            n = len(word)
-            for start in range(n):
-                found.append((start + 1, w, start, piece_ids.get(word[start], unknown)))
-                for end in range(start + 2, n + 1):
-                    part = word[start:end]
-                    if part not in prefixes:
-                        break
-                    if part in piece_ids:
-                        found.append((end, w, start, piece_ids[part]))
-        edges = np.array(found, dtype=np.int32).reshape(-1, 4)
-        self.end, self.word, self.start, self.piece = edges[np.argsort(edges[:, 0], kind="stable")].T
-        self.lengths = np.array([len(w) for w in words])
+class WordLattice:
+    """The edges of many words' lattices, sorted by their end inside the word."""
+
+    def __init__(self, words: list[str], table: PieceTable) -> None:
+        lattice = Lattice([w.replace(" ", SPACE) for w in words], table)
+        owner = lattice.owner[lattice.start]
+        end = lattice.end - lattice.first[owner]
+        order = np.lexsort((owner, end))
+        self.end, self.word, self.piece = end[order], owner[order], lattice.piece[order]
+        self.start = (lattice.start - lattice.first[owner])[order]
+        self.lengths = lattice.lengths
         self.steps = np.searchsorted(self.end, np.arange(1, self.lengths.max(initial=0) + 2))
 
     def forward(self, probabilities: np.ndarray) -> np.ndarray:
@@ -76,28 +68,27 @@ class Lattice:
             at = slice(self.steps[place - 1], self.steps[place])
             np.add.at(after, (self.start[at], self.word[at]), after[place, self.word[at]] * probabilities[self.piece[at], 0])
         uses = before[self.start, self.word] * probabilities[self.piece, 0] * after[self.end, self.word]
-        return np.bincount(self.piece, uses * (counts / after[0])[self.word], minlength=len(probabilities))
+        return np.bincount(self.piece % len(probabilities), uses * (counts / after[0])[self.word], minlength=len(probabilities))
 
 
 def stretches(text: str) -> list[str]:
     """The lower-cased words of a text with their leading space, long ones in stretches."""
-    words = [w.replace(" ", SPACE) for w in WORDS.findall(" " + text.lower()) if not w.isspace()]
-    return [w[i:i + STRETCH] for w in words for i in range(0, len(w), STRETCH)]
+    return STRETCH.findall(" " + text.lower())
 
 
 def fit(samples: dict[str, list[str]], table: PieceTable, rounds: int = 3) -> tuple[list[str], np.ndarray]:
     """The languages in order, and the probability of each piece in each; the last row is for unknown characters."""
     languages, columns = sorted(samples), []
-    piece_ids = {piece: n for n, piece in enumerate(table.ids)}
+    size = len(table.pieces) + 1
     for language in languages:
         words = Counter(w for text in samples[language] for w in stretches(text))
-        lattice = Lattice(list(words), piece_ids, table.prefixes)
+        lattice = WordLattice(list(words), table)
         counts = np.array(list(words.values()), dtype=float)
-        uses = np.bincount(lattice.piece, counts[lattice.word], minlength=len(piece_ids) + 1)
+        uses = np.bincount(lattice.piece % size, counts[lattice.word], minlength=size)
         for _ in range(rounds):
             uses = lattice.expected(((uses + 0.1) / (uses + 0.1).sum())[:, None], counts)
         columns.append((uses + 0.1) / (uses + 0.1).sum())
-    return languages, np.stack(columns, axis=1) if columns else np.empty((len(piece_ids) + 1, 0))
+    return languages, np.stack(columns, axis=1) if columns else np.empty((size, 0))
 
 
 def training_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> dict[str, list[str]]:
@@ -121,24 +112,23 @@ def identify_languages(docs: DataFrame, training: Column, model_file: str | None
     0, as does every text if there is nothing to learn from. Columns named like the
     results are replaced; all others stay.
     """
-    table = PieceTable.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    table = PieceTable.load(model_file)
     languages, probabilities = fit(training_sample(docs.where(training), id_col, text_col, lang_col), table)
-    shared = docs.sparkSession.sparkContext.broadcast((table, languages, probabilities))
+    shared = docs.sparkSession.sparkContext.broadcast((table, languages, probabilities, {}))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, languages, probabilities = shared.value
-        piece_ids, prefixes = {piece: n for n, piece in enumerate(table.ids)}, table.prefixes
-        known: dict[str, bytes] = {}
+        # ``known`` outlives the task: it holds each word's log-probabilities as long as the worker lives.
+        table, languages, probabilities, known = shared.value
         for batch in batches:
             for part in slices(batch, text_col):
                 texts = [t if t and languages and (ASCII_LETTER.search(t) or any(map(str.isalpha, t))) else None for t in part[text_col].to_pylist()]
                 words = [stretches(t) if t else [] for t in texts]
                 if len(known) > REMEMBERED:
                     known.clear()
-                new = list({w for ws in words for w in ws if w not in known})
+                new = list(set().union(*words).difference(known))
                 for i in range(0, len(new), 20_000):
                     some = new[i:i + 20_000]
-                    logs = np.log(Lattice(some, piece_ids, prefixes).totals(probabilities)).astype(np.float32)
+                    logs = np.log(WordLattice(some, table).totals(probabilities)).astype(np.float32)
                     known.update(zip(some, map(bytes, logs)))
                 names, scores = [], []
                 for text, ws in zip(texts, words):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import written
-from .words import slices, word_hashes
+from .words import places, slices, word_hashes
 
 #: Words whose root arcs every task holds, at most (12 bytes each).
 SHARED_WORDS = 1_000_000
@@ -61,14 +61,6 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     return words[order], n[order]
 
 
-def places(words: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """The place of each word in the sorted array ``among``, or -1."""
-    if not len(among):
-        return np.full(len(words), -1)
-    at = np.minimum(np.searchsorted(among, words), len(among) - 1)
-    return np.where(among[at] == words, at, -1)
-
-
 def pair_codes(words: np.ndarray, lengths: np.ndarray, states: np.ndarray) -> np.ndarray:
     """For each token the state before it times STATES plus its own place; -1 without a state, -2 - state without an arc."""
     own = places(words, states)

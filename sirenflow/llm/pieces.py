@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,92 +19,125 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .tables import schema_with
-from .words import slices
+from .words import mix, places, slices
 
 SPACE = "▁"
-#: Words whose encoding a worker remembers; then it starts afresh.
+#: Words whose ids a worker remembers; then it starts afresh.
 REMEMBERED = 800_000
 WORDS = re.compile(r" *[^ \n]+|\n| +")
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class PieceTable:
-    """A public piece vocabulary: pieces with their ids and merge ranks, and the ids of single bytes."""
+    """A public vocabulary: pieces with their ids and merge ranks in the same order, and the ids of single bytes."""
 
-    ids: dict[str, int]
-    ranks: dict[str, float]
-    byte_ids: dict[int, int]
+    pieces: list[str]
+    ids: np.ndarray
+    ranks: np.ndarray
+    byte_ids: np.ndarray
 
     @classmethod
-    def load(cls, model_file: str) -> PieceTable:
-        """Read a sentencepiece BPE model with byte fallback."""
+    def load(cls, model_file: str | None = None) -> PieceTable:
+        """Read a sentencepiece BPE model with byte fallback; by default the one in the folder TOKENIZER_DIR."""
         from sentencepiece import SentencePieceProcessor
 
-        model = SentencePieceProcessor(model_file=model_file)
+        model = SentencePieceProcessor(model_file=model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
         every = range(model.vocab_size())
         plain = [i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        return cls({model.id_to_piece(i): i for i in plain}, {model.id_to_piece(i): -model.get_score(i) for i in plain},
-                   {int(model.id_to_piece(i)[3:5], 16): i for i in every if model.is_byte(i)})
+        return cls([model.id_to_piece(i) for i in plain], np.array(plain, dtype=np.int32), np.array([-model.get_score(i) for i in plain]),
+                   np.array([i for i in every if model.is_byte(i)], dtype=np.int32))
 
     @cached_property
-    def prefixes(self) -> dict[str, float | None]:
-        """Every prefix of a piece, with the rank if it is a piece of two characters or more."""
-        found = {piece[:n]: None for piece in self.ids for n in range(1, len(piece))}
-        return found | {piece: rank if len(piece) > 1 else None for piece, rank in self.ranks.items()}
-
-    @cached_property
-    def pairs(self) -> set[str]:
-        """Pairs of characters that stand side by side in some piece."""
-        return {piece[n:n + 2] for piece in self.ids for n in range(len(piece) - 1)}
+    def prefixes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted hashes of all beginnings of pieces, and the number of the piece that each one is, or -1."""
+        found: dict[int, int] = {}
+        for number, piece in enumerate(self.pieces):
+            hashes = np.zeros(1, dtype=np.uint64)
+            for n, code in enumerate(piece.encode("utf-32-le")[i:i + 4] for i in range(0, 4 * len(piece), 4)):
+                hashes = extend(hashes, np.frombuffer(code, dtype=np.uint32))
+                if n + 1 == len(piece):
+                    found[int(hashes[0])] = number
+                else:
+                    found.setdefault(int(hashes[0]), -1)
+        hashes = np.array(list(found), dtype=np.uint64)
+        order = np.argsort(hashes)
+        return hashes[order], np.array(list(found.values()))[order]
 
     @cached_property
     def as_bytes(self) -> dict[int, bytes]:
         """The UTF-8 bytes that each id stands for."""
-        return ({i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
-                | {i: bytes([b]) for b, i in self.byte_ids.items()})
-
-    def parts(self, word: str) -> list[str]:
-        """The word, cut wherever no piece can reach across."""
-        pairs, cuts = self.pairs, [0]
-        cuts += [n for n in range(1, len(word)) if word[n - 1:n + 1] not in pairs]
-        return [word[a:b] for a, b in zip(cuts, [*cuts[1:], len(word)])]
-
-    def encode(self, word: str) -> list[int]:
-        """The ids of one part: fold the edges of its lattice in rank order."""
-        prefixes, n, edges = self.prefixes, len(word), []
-        for start in range(n - 1):
-            for end in range(start + 1, n + 1):
-                rank = prefixes.get(word[start:end], False)
-                if rank is False:
-                    break
-                if rank is not None:
-                    edges.append((rank, start, end))
-        edges.sort()
-        bounds = bytearray(b"\1") * (n + 1)
-        for _, start, end in edges:
-            if bounds[start] and bounds[end]:
-                bounds[start + 1:end] = bytes(end - start - 1)
-        found, start = [], 0
-        for end in range(1, n + 1):
-            if bounds[end]:
-                piece = word[start:end]
-                found += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
-                start = end
-        return found
-
-
-def per_word(compute: Callable[[str], bytes], parts: Callable[[str], list[str]]) -> Callable[[str], bytes]:
-    """A function of a text that joins ``compute(part)`` over the parts of its words, remembering each word."""
-    class Known(dict):
-        def __missing__(self, word: str) -> bytes:
-            if len(self) > REMEMBERED:
-                self.clear()
-            cut = parts(word)
-            self[word] = value = b"".join([self[p] for p in cut]) if len(cut) > 1 else compute(word)
-            return value
-
-    known = Known()
-    return lambda text: b"".join(map(known.__getitem__, WORDS.findall(text)))
+        return (dict(zip(self.ids.tolist(), [piece.replace(SPACE, " ").encode() for piece in self.pieces]))
+                | {i: bytes([b]) for b, i in enumerate(self.byte_ids.tolist())})
+
+    @cached_property
+    def word_ids(self) -> dict[str, bytes]:
+        """Encoded words, remembered as long as the worker holds this table."""
+        return {}
+
+
+def extend(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of strings made longer by one character each."""
+    return mix(hashes * FACTOR + codes + np.uint64(1))
+
+
+class Lattice:
+    """All pieces in many words: edges from ``start`` to ``end``, counted over the characters of all words.
+
+    ``piece`` is the piece's number in the table. A character that is no piece has an edge with -1.
+    """
+
+    def __init__(self, words: list[str], table: PieceTable) -> None:
+        hashes, numbers = table.prefixes
+        self.codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
+        self.lengths = np.array([len(w) for w in words], dtype=np.int64)
+        self.first = np.cumsum(self.lengths) - self.lengths
+        self.owner = np.repeat(np.arange(len(words)), self.lengths)
+        at, limit = np.arange(len(self.codes)), np.repeat(self.first + self.lengths, self.lengths)
+        made, size, edges = np.zeros(len(at), dtype=np.uint64), 0, []
+        while len(at):
+            made, size = extend(made, self.codes[at + size]), size + 1
+            place = places(made, hashes)
+            piece = np.where(place < 0, -1, numbers[place])
+            real = (piece >= 0) | (size == 1)
+            edges.append((at[real], at[real] + size, piece[real]))
+            longer = (place >= 0) & (at + size < limit)
+            at, limit, made = at[longer], limit[longer], made[longer]
+        self.start, self.end, self.piece = map(np.concatenate, zip(*edges)) if edges else np.zeros((3, 0), dtype=np.int64)
+
+
+def encode_words(words: list[str], table: PieceTable) -> list[bytes]:
+    """The ids of each word as 32-bit numbers: the edges of its lattice folded in rank order."""
+    lattice = Lattice([w.replace(" ", SPACE) for w in words], table)
+    size = len(lattice.codes)
+    bounds, piece = np.ones(size + 1, dtype=bool), np.full(size, -1)
+    single = lattice.end == lattice.start + 1
+    piece[lattice.start[single]] = lattice.piece[single]
+    start, end, number = lattice.start[~single], lattice.end[~single], lattice.piece[~single]
+    owner = lattice.owner[start]
+    order = np.lexsort((start, table.ranks[number], owner))
+    turn = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+    order = order[np.argsort(turn, kind="stable")]
+    # Each turn takes the next edge of every word that has one.
+    for edges in np.split(order, np.cumsum(np.bincount(turn))[:-1]) if len(order) else []:
+        edges = edges[bounds[start[edges]] & bounds[end[edges]]]
+        piece[start[edges]] = number[edges]
+        inner = start[edges] + 1
+        while len(inner):
+            inside = inner < end[edges]
+            edges, inner = edges[inside], inner[inside]
+            bounds[inner] = False
+            inner = inner + 1
+    cuts = np.flatnonzero(bounds[:-1])
+    ids, unknown = table.ids[piece[cuts]], np.flatnonzero(piece[cuts] < 0)
+    counts = np.ones(len(cuts), dtype=np.int64)
+    spelled = [chr(c).encode() for c in lattice.codes[cuts[unknown]].tolist()]
+    counts[unknown] = [len(s) for s in spelled]
+    ids = np.repeat(ids, counts)
+    ids[np.repeat(piece[cuts] < 0, counts)] = table.byte_ids[np.frombuffer(b"".join(spelled), dtype=np.uint8)]
+    ends = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(cuts, np.append(lattice.first, size))] * 4
+    packed = ids.astype(np.int32).tobytes()
+    return [packed[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
 
 def encode_texts(docs: DataFrame, model_file: str | None = None, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
@@ -112,16 +145,19 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, text_col: str =
 
     All other columns stay; a column that is named like ``ids_col`` is replaced.
     """
-    table = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    table = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = table.value
-        ids_of = per_word(lambda word: np.array(pieces.encode(word.replace(" ", SPACE)), dtype=np.int32).tobytes(),
-                          lambda word: [p.replace(SPACE, " ") for p in pieces.parts(word.replace(" ", SPACE))])
+        known = table.value.word_ids
         for batch in batches:
             for part in slices(batch, text_col):
                 texts = part[text_col].to_pylist()
-                found = [ids_of(" " + text) if text else b"" for text in texts]
+                words = [WORDS.findall(" " + text) if text else [] for text in texts]
+                if len(known) > REMEMBERED:
+                    known.clear()
+                new = list(set().union(*words).difference(known))
+                known.update(zip(new, encode_words(new, table.value)))
+                found = [b"".join(map(known.__getitem__, w)) for w in words]
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)),
                                                mask=pa.array([text is None for text in texts]))
@@ -136,7 +172,7 @@ def decode_ids(docs: DataFrame, model_file: str | None = None, ids_col: str = "p
 
     All other columns stay; a column that is named like ``text_col`` is replaced.
     """
-    table = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    table = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bytes_of = table.value.as_bytes.__getitem__

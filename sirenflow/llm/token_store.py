@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ from .words import slices
 #: Ids in a block, and the number of ids after which a chunk ends with its document.
 BLOCK_IDS, CHUNK_IDS = 65_536, 524_288
 END_ID = 0
+MARKS = ".,!?;:"
+#: The character that stands for a space in a byte-level vocabulary.
+SPACE_MARK = "\u0120"
 #: Encoded words that a worker remembers; then it starts afresh.
 REMEMBERED = 1_000_000
 STORE_SCHEMA = "shard int, chunk int, first_doc long, first_id long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
@@ -47,43 +52,66 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.concatenate([np.ascontiguousarray(b).view("<u4").ravel() for b in blocks]) if blocks else np.empty(0, dtype="<u4")
 
 
-def text_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids as little-endian 32-bit numbers.
 
     A byte-level tokenizer never joins letters across a single space, so words are
-    encoded once and remembered. Texts where white space meets a space go through the
-    tokenizer whole, as do those with the text of a special token.
+    encoded once and remembered for as long as the worker lives. Texts where white
+    space meets a space go through the tokenizer whole, as do those that contain a
+    special token.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer = Tokenizer.from_str(tokenizer_json)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    known: dict[str, bytes] = {}
+    #: Ids of each word with the space before it; None where white space must be seen in context.
+    known: dict[str, bytes | None] = {}
 
     def encode(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def pieces(text: str) -> list[str]:
-        if any(s in text for s in special):
-            return [text]
-        first, *rest = text.split(" ")
-        if any(not w or w[0].isspace() for w in rest) or any(w[-1:].isspace() for w in [first, *rest][:-1]):
-            return [text]
-        return [first, *[" " + w for w in rest]]
+    begins_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    begins_word[[i for token, i in tokenizer.get_vocab().items() if token[0] == SPACE_MARK]] = True
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it; one call takes many words, whose ids are told apart by their spaces."""
+        found = []
+        for start in range(0, len(words), 1_000):
+            call = tokenizer.encode_batch_fast([[" " + w for w in words[start:start + 1_000]]], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(call[0].ids, dtype="<u4")
+            packed, cuts = ids.tobytes(), (4 * np.append(np.flatnonzero(begins_word[ids]), len(ids))).tolist()
+            found += [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+        return found
+
+    def learn(words: set[str]) -> None:
+        in_context = {w for w in words if not w or w[0].isspace() or w[-1].isspace()}
+        known.update(dict.fromkeys(in_context))
+        words -= in_context
+        # A mark after a letter is a token of its own: "word," is "word" and ",".
+        marked = {w for w in words if len(w) > 1 and w[-1] in MARKS and w[-2].isalpha()}
+        plain = list((words - marked) | {w[:-1] for w in marked}.difference(known))
+        known.update(zip(plain, encode_words(plain), strict=True))
+        marks = dict(zip(MARKS, encode(list(MARKS))))
+        known.update((w, known[w[:-1]] + marks[w[-1]]) for w in marked)
 
     def encode_all(texts: list[str]) -> list[bytes]:
-        cut = [pieces(t) for t in texts]
         if len(known) > REMEMBERED:
             known.clear()
-        new = list({w for ws in cut for w in ws if w not in known})
-        # A mark after a letter is a token of its own: "word," is "word" and ",".
-        marked = [w for w in new if len(w) > 2 and w[-1] in ".,!?;:" and w[-2].isalpha()]
-        split = set(marked)
-        plain = list({w[:-1] for w in marked if w[:-1] not in known} | {w[-1] for w in marked} | {w for w in new if w not in split})
-        known.update(zip(plain, encode(plain)))
-        known.update((w, known[w[:-1]] + known[w[-1]]) for w in marked)
-        return [b"".join(map(known.__getitem__, ws)) for ws in cut]
+        cut = [t.split(" ") for t in texts]
+        firsts = encode([words.pop(0) for words in cut])
+        learn(set().union(*cut).difference(known))
+        found = []
+        for text, first, words in zip(texts, firsts, cut):
+            try:
+                ids = first + b"".join(map(known.__getitem__, words))
+            except TypeError:
+                ids = None
+            if ids is None or text.partition(" ")[0][-1:].isspace() or any(s in text for s in special):
+                ids = encode([text])[0]
+            found.append(ids)
+        return found
 
     return encode_all
 
@@ -95,9 +123,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
     with a null document id come first; rows that repeat an id are all written.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, chunk, first_id = text_encoder(tokenizer_file), TaskContext.get().partitionId(), 0, 0
+        encode, shard, chunk, first_id = text_encoder(tokenizer.value), TaskContext.get().partitionId(), 0, 0
         doc_ids: list = []
         found: list[bytes] = []
         end = np.array([END_ID], dtype="<u4").tobytes()

@@ -98,3 +98,11 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
             sets.append(runs[:0])
         start += n
     return sets
+
+
+def places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The place of each value in the sorted array ``among``, or -1."""
+    if not len(among):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return np.where(among[at] == values, at, -1)
