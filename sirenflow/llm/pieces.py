@@ -16,6 +16,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from .tables import schema_with
@@ -65,10 +66,13 @@ class PieceTable:
         return hashes[order], np.array(list(found.values()))[order]
 
     @cached_property
-    def as_bytes(self) -> dict[int, bytes]:
-        """The UTF-8 bytes that each id stands for."""
-        return (dict(zip(self.ids.tolist(), [piece.replace(SPACE, " ").encode() for piece in self.pieces]))
-                | {i: bytes([b]) for b, i in enumerate(self.byte_ids.tolist())})
+    def spelling(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """UTF-8 bytes of all ids one after another, and where each id's bytes start and how many they are."""
+        spelled = dict(zip(self.ids.tolist(), [piece.replace(SPACE, " ").encode() for piece in self.pieces]))
+        spelled |= {i: bytes([b]) for b, i in enumerate(self.byte_ids.tolist())}
+        texts = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        lengths = np.array([len(t) for t in texts])
+        return np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
 
     @cached_property
     def word_ids(self) -> dict[str, bytes]:
@@ -167,6 +171,26 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, text_col: str =
     return docs.mapInArrow(encode, schema_with(docs, **{ids_col: "array<int>"}))
 
 
+def spell(ids: pa.ListArray, table: PieceTable) -> pa.Array:
+    """The text of each list of ids, without the space that encoding puts first; bytes that are no UTF-8 are replaced."""
+    data, starts, lengths = table.spelling
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+    flat = ids.flatten().to_numpy()
+    starts, lengths = starts[flat], lengths[flat]
+    first = ends[:-1][np.diff(ends) > 0]
+    first = first[data[starts[first]] == ord(" ")]
+    starts[first] += 1
+    lengths[first] -= 1
+    before = np.concatenate([[0], np.cumsum(lengths)])
+    spelled = data[np.arange(before[-1]) + np.repeat(starts - before[:-1], lengths)]
+    texts = pa.StringArray.from_buffers(len(ids), pa.py_buffer(before[ends].astype(np.int32)), pa.py_buffer(spelled))
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = pa.array([t.decode("utf-8", "replace") for t in texts.cast(pa.binary()).to_pylist()], pa.string())
+    return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
+
+
 def decode_ids(docs: DataFrame, model_file: str | None = None, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
     """``docs`` with the text that the piece ids stand for in ``text_col``; null ids give a null text.
 
@@ -175,13 +199,9 @@ def decode_ids(docs: DataFrame, model_file: str | None = None, ids_col: str = "p
     table = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = table.value.as_bytes.__getitem__
         for batch in batches:
-            texts = []
-            for ids in batch[ids_col]:
-                ids = ids.values
-                texts.append(None if ids is None else b"".join(map(bytes_of, ids.to_numpy().tolist()))[1:].decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text_col])
+            for part in slices(batch, ids_col):
+                yield pa.RecordBatch.from_arrays([*part.columns, spell(part[ids_col], table.value)], names=[*part.schema.names, text_col])
 
     docs = docs.drop(text_col)
     return docs.mapInArrow(decode, schema_with(docs, **{text_col: "string"}))

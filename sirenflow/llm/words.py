@@ -43,8 +43,10 @@ IN_WORD = BYTE_VALUES != 0
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about SLICE_BYTES of text, or one row."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+    """Cut a batch so that each part holds about SLICE_BYTES of text or of 32-bit ids, or one row."""
+    values = batch[column]
+    lengths = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
