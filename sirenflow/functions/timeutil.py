@@ -16,7 +16,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Accepted incident time text: YYYY-MM-DD, optionally followed by a space or T
 # and hh:mm:ss with up to nine fraction digits, and an optional trailing Z.
-START_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?)?Z?$"
+START_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?)?Z?\z"
 
 
 def parse_utc_text(text: Column) -> Column:

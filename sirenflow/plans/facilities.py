@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import geo
 from ..functions.facility import beds_usable, estimate_icu_beds as icu_rule
+from ..session import new_path
+from ..sources.schemas import FACILITY_CSV
 from ..sources.tables import read_table
 from .incidents import strip_text
 
@@ -56,6 +58,46 @@ def facility_preparation(spark: SparkSession, folder: str) -> DataFrame:
     return current_facilities(read_table(spark, folder, "hospital_registry"))
 
 
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def facilities_from_csv(lines: DataFrame) -> DataFrame:
+    """The current facilities from the lines of CSV exports (line_id, exported_at, line_no, line).
+
+    A facility is a distinct name and position, and its line of the latest export counts.
+    Its id is a hash of these three, so further exports never change it. Facilities without a
+    usable bed count are left out; those missing from later exports stay.
+    """
+    text_schema = ", ".join(f"{field.name} string" for field in FACILITY_CSV)
+    raw = lines.where("line_no > 1").select("line_id", F.col("exported_at").alias("revised_at"), F.from_csv("line", F.lit(text_schema), {"escape": '"'}).alias("r"))
+
+    def text(name: str) -> Column:
+        return F.when(F.col(f"r.{name}") != "", F.col(f"r.{name}"))
+
+    def number(name: str) -> Column:
+        # Adding zero turns -0.0 into 0.0, which is the same place.
+        return F.when(text(name).rlike(NUMBER), text(name).try_cast("double") + 0.0)
+
+    rows = raw.select("line_id", "revised_at", text("NAME").alias("name"), number("X").alias("lon"), number("Y").alias("lat"),
+                      text("STATE").alias("state"), text("STATUS").alias("status"), number("BEDS").alias("beds"))
+    latest = F.max_by(F.struct("state", "status", "beds", "revised_at"), F.struct("revised_at", "line_id")).alias("r")
+    identity = F.to_json(F.struct("name", "lon", "lat"), {"ignoreNullFields": "false"})
+    return (rows.groupBy("name", "lon", "lat").agg(latest).select(F.xxhash64(identity).alias("facility_id"), "name", "lat", "lon", "r.*")
+            .where(beds_usable(F.col("beds"))).withColumn("icu_beds", icu_rule(F.col("beds"))).select(*FACILITY_COLUMNS))
+
+
+def facility_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The facility table loaded from the registry's CSV exports, written and read back."""
+    path = new_path(spark, "facilities")
+    facilities_from_csv(read_table(spark, folder, "hospital_csv")).write.parquet(path)
+    return spark.read.parquet(path).select("facility_id", "name", "lon", "lat", "state", "status", "beds", "icu_beds", "revised_at")
+
+
+def write_gold_hospitals(spark: SparkSession, folder: str, table: str) -> None:
+    """Write the clean registry as the table named ``table``, replacing its previous version."""
+    gold_hospitals(spark, folder).write.mode("overwrite").saveAsTable(table)
+
+
 def with_points(facilities: DataFrame) -> DataFrame:
     x, y, z = geo.ecef(F.col("lat"), F.col("lon"))
     return facilities.withColumns({"x": x, "y": y, "z": z,
@@ -104,16 +146,6 @@ def silver_cast(spark: SparkSession, folder: str) -> DataFrame:
     return cast_registry(read_table(spark, folder, "hospital_registry"))
 
 
-def cast_capacity(changes: DataFrame) -> DataFrame:
-    """ICU change events with a known op and sane bed counts (impossible values become NULL)."""
-    total = F.col("icu_beds_total")
-    avail = F.col("icu_beds_available")
-    ok = total.isNotNull() & avail.isNotNull() & (avail >= 0) & (avail <= total)
-    return changes.dropDuplicates(["lsn"]).select(
-        "lsn", "commit_time", F.lower(strip_text(F.col("op"))).alias("op"), "facility_id",
-        F.when(ok, total).alias("icu_beds_total"), F.when(ok, avail).alias("icu_beds_available"))
-
-
 def gold(facilities: DataFrame) -> DataFrame:
     kept = facilities.where(geo.coords_valid(F.col("lat"), F.col("lon")))
     return kept.select(

@@ -13,6 +13,8 @@ from ..sources.tables import read_table
 
 INCIDENT_FIELDS = ["ID", "Severity", "Start_Time", "Start_Lat", "Start_Lng", "Description"]
 PARSED_COLUMNS = ["topic_partition", "msg_offset", *INCIDENT_FIELDS, "kafka_timestamp"]
+#: JSON values that a field of each type accepts.
+JSON_KINDS = {"string": "^STRING", "int": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"}
 ARRIVAL_ORDER = ["kafka_timestamp", "topic_partition", "msg_offset"]
 
 # Unicode white space at either end of a text (also the ASCII separators 0x1c-0x1f).
@@ -28,22 +30,25 @@ def parse_messages(raw: DataFrame, value: str = "value", broker_time: str = "bro
                    keep: list[str] | None = None) -> DataFrame:
     """Decode raw messages into the six typed incident fields plus broker time.
 
-    The JSON is read with the declared six-field schema (field names match
-    case-sensitively, unknown fields are ignored). Severity must be a JSON
-    integer and the coordinates JSON numbers; anything else is NULL for that
-    field only. A NULL, non-object or unparsable payload yields a row whose six
+    Only the six declared fields are read (names match case-sensitively).
+    Texts must be JSON strings, Severity a JSON integer and the coordinates JSON
+    numbers; anything else is NULL for that field only. A NULL, non-object or
+    unparsable payload, or one with text after the object, yields a row whose six
     fields are all NULL, so no message is ever dropped.
     """
     keep = ["topic_partition", "msg_offset"] if keep is None else keep
-    j = F.from_json(F.col(value).cast("string"), INCIDENT_WIRE)
-    return raw.select(
+    # Inside brackets, text after the object makes the whole invalid instead of being ignored.
+    parsed = raw.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]"))))
+    alone = F.try_variant_get("_json", "$[1]", "variant").isNull()
+
+    def field(name: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get("_json", f"$[0].{name}", "variant"))
+        wire = INCIDENT_WIRE[name].dataType.simpleString()
+        return F.when(alone & kind.rlike(JSON_KINDS[wire]), F.try_variant_get("_json", f"$[0].{name}", wire))
+
+    return parsed.select(
         *keep,
-        j["ID"].alias("ID"),
-        j["Severity"].alias("Severity"),
-        parse_utc_text(j["Start_Time"]).alias("Start_Time"),
-        j["Start_Lat"].alias("Start_Lat"),
-        j["Start_Lng"].alias("Start_Lng"),
-        j["Description"].alias("Description"),
+        *[(parse_utc_text(field(name)) if name == "Start_Time" else field(name)).alias(name) for name in INCIDENT_FIELDS],
         F.col(broker_time).alias("kafka_timestamp"),
     )
 
@@ -135,11 +140,11 @@ def write_silver_incidents(spark: SparkSession, folder: str, table_path: str, qu
 
 
 def unlocated(feed: DataFrame) -> DataFrame:
-    parsed = parse_messages(feed.dropDuplicates(["topic_partition", "msg_offset"]),
-                            keep=["topic_partition", "msg_offset", "value"])
+    parsed = parse_messages(feed, keep=["topic_partition", "msg_offset", "value"])
     return (parsed.where(F.col("Start_Lat").isNull() | F.col("Start_Lng").isNull())
+            .dropDuplicates(["topic_partition", "msg_offset"])
             .select("topic_partition", "msg_offset", F.col("ID").alias("incident_id"),
-                    F.decode(F.col("value"), "UTF-8").alias("raw_value")))
+                    F.make_valid_utf8(F.col("value").cast("string")).alias("raw_value")))
 
 
 def unlocated_incidents(spark: SparkSession, folder: str) -> DataFrame:

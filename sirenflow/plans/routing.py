@@ -16,7 +16,8 @@ from .roads import drivable, flatten_restrictions, restriction_relations, segmen
 MATRIX_CUTOFF_S = 1800.0
 SNAP_RADIUS_M = 1000.0
 GPS_SNAP_RADIUS_M = 200.0
-EDGE_ID_STRIDE = 4096  # positions per way in an edge id (OpenStreetMap caps ways at 2,000 nodes)
+# Edge ids per way: room for 8 million segments in two directions, and for way ids up to 2**39.
+EDGE_ID_STRIDE = 2**24
 
 
 def graph_edges(ways: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -25,14 +25,6 @@ def kafka_incidents(spark: SparkSession, servers: str, topic: str, starting: str
                       F.col("timestamp").alias("broker_time"), "value")
 
 
-def file_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A folder of Parquet files of one table as a stream (each new file is new input)."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
-
-
 def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
     """Publish (key, value) rows of one micro-batch to a topic."""
     df.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers) \

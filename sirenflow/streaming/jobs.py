@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.timeutil import utc_date
+from ..functions.timeutil import epoch_seconds, utc_date
 from ..plans import dispatch as dsp
 from ..plans import facilities as fac
 from ..plans.ambulances import latest_positions
 from ..plans.incidents import PARSED_COLUMNS, parse_messages
 from ..session import new_path
-from ..sources.files import path_exists
+from ..sources.files import child_paths, path_exists
 from ..sources.schemas import DISPATCH_COLUMNS
 from ..sources.streams import write_kafka
 from ..sources.tables import read_table, stream_table
@@ -104,29 +101,20 @@ def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_increment(spark: SparkSession, source: DataFrame, target: str) -> int:
     """Append the distinct source messages above each partition's high-water mark.
 
-    The marks live in ``<target>/marks`` (one row per partition); new rows
-    are appended to ``<target>/rows`` and then the marks are raised. Returns
-    the number of rows added.
+    Each run writes one new folder under ``<target>/rows``. The marks are the highest
+    offsets of the runs written whole, so a run that stops midway adds nothing and
+    is simply repeated. Returns the number of rows added.
     """
-    marks_path, rows_path = f"{target}/marks", f"{target}/rows"
-    if path_exists(spark, marks_path):
-        marks = spark.read.parquet(marks_path)
-    else:
-        marks = spark.createDataFrame([], "topic_partition int, mark bigint")
-    new = (source.dropDuplicates(["topic_partition", "msg_offset"]).join(marks, "topic_partition", "left")
-           .where(F.col("mark").isNull() | (F.col("msg_offset") > F.col("mark")))
-           .select("topic_partition", "msg_offset", "broker_time", "value"))
-    new = new.persist()
-    added = new.count()
-    if added:
-        new.write.mode("append").parquet(rows_path)
-        raised = (marks.unionByName(new.groupBy("topic_partition").agg(F.max("msg_offset").alias("mark")))
-                  .groupBy("topic_partition").agg(F.max("mark").alias("mark")))
-        tmp = f"{target}/marks-next"
-        raised.write.mode("overwrite").parquet(tmp)
-        spark.read.parquet(tmp).write.mode("overwrite").parquet(marks_path)
-    new.unpersist()
-    return added
+    runs = child_paths(spark, f"{target}/rows")
+    done = [p for p in runs if path_exists(spark, f"{p}/_SUCCESS")]
+    if done:
+        marks = spark.read.parquet(*done).groupBy("topic_partition").agg(F.max("msg_offset").alias("mark"))
+        source = (source.join(F.broadcast(marks), "topic_partition", "left")  # one row per topic partition
+                  .where(F.col("mark").isNull() | (F.col("msg_offset") > F.col("mark"))))
+    new = source.dropDuplicates(["topic_partition", "msg_offset"]).select("topic_partition", "msg_offset", "broker_time", "value")
+    run = f"{target}/rows/run={len(runs):010d}"
+    new.write.parquet(run)
+    return spark.read.schema(new.schema).parquet(run).count()
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,11 +123,27 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     feed = read_table(spark, folder, "incident_feed")
     ingest_increment(spark, feed, target)
     ingest_increment(spark, feed, target)
-    return spark.read.parquet(f"{target}/rows")
+    return spark.read.parquet(f"{target}/rows").drop("run")
 
 
 # ---------------------------------------------------------------- upserts
 
+def _version_path(table: str, batch_id: int) -> str:
+    return f"{table}/v{batch_id:010d}"
+
+
+def _version(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The table as micro-batch ``batch_id`` left it; a replayed batch finds the same state as its first run."""
+    path = _version_path(table, batch_id)
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
+def latest_version(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version that was written whole. A job stopped while writing leaves the one before it in force."""
+    done = [p for p in child_paths(spark, table) if path_exists(spark, f"{p}/_SUCCESS")]
+    return spark.read.parquet(max(done))
+
+
 def _merge_latest(existing: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
     if existing is None:
         return updates
@@ -156,14 +160,10 @@ def start_upsert(agg: DataFrame, key: str, table: str, checkpoint: str, keep: st
     spark = agg.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        current = f"{table}/current"
-        existing = spark.read.parquet(current) if path_exists(spark, current) else None
-        merged = _merge_latest(existing, batch, key)
+        merged = _merge_latest(_version(spark, table, batch_id - 1), batch, key)
         if keep is not None:
             merged = merged.where(F.col(keep))
-        version = f"{table}/v{batch_id:010d}"
-        merged.write.mode("overwrite").parquet(version)
-        spark.read.parquet(version).write.mode("overwrite").parquet(current)
+        merged.write.mode("overwrite").parquet(_version_path(table, batch_id))
 
     writer = agg.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -181,7 +181,7 @@ def live_capacity_stream(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("e.lsn").alias("as_of_lsn"), F.col("e.commit_time").alias("commit_time"),
                          (F.col("e.op") != "d").alias("_keep"))
     _drain(start_upsert(rows, "facility_id", f"{root}/table", f"{root}/checkpoint", keep="_keep", available_now=True))
-    return spark.read.parquet(f"{root}/table/current").drop("_keep")
+    return latest_version(spark, f"{root}/table").drop("_keep")
 
 
 def latest_position_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,52 +189,43 @@ def latest_position_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = new_path(spark, "positions")
     fixes = stream_table(spark, folder, "ambulance_fixes")
     _drain(start_upsert(latest_positions(fixes), "unit_id", f"{root}/table", f"{root}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{root}/table/current")
+    return latest_version(spark, f"{root}/table")
 
 
 # ---------------------------------------------------------------- dedupe on the stream
 
 DEDUPE_WINDOW_S = 3600
-_DEDUPE_STATE = T.StructType([T.StructField("last_us", T.LongType())])
-
-
-def _dedupe_groups(window_s: int):
-    window_us = window_s * 1_000_000
-
-    def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        out = []
-        for pdf in pdfs:
-            out.append(pdf)
-        if not out:
-            return
-        rows = pd.concat(out).sort_values(["kafka_timestamp", "topic_partition", "msg_offset"])
-        ts = rows["kafka_timestamp"].astype("int64") // 1000
-        keep = []
-        for t in ts:
-            keep.append(last is None or t - last > window_us)
-            last = t if last is None or t > last else last
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int(last // 1000) + window_s * 1000)
-        emitted = rows[keep]
-        if len(emitted):
-            yield emitted
-    return fn
+#: How far a topic partition may lag behind the newest message and still be compared with what was seen then.
+SEEN_KEPT_S = 7 * 86_400
 
 
 def start_incident_dedupe(stream: DataFrame, out_path: str, checkpoint: str, window_s: int = DEDUPE_WINDOW_S,
                           available_now: bool = False):
-    """Drop messages whose ID was seen less than ``window_s`` earlier; state expires after the window."""
+    """Drop messages whose ID was seen at most ``window_s`` earlier; no new message is ever dropped for being late.
+
+    The times at which IDs were seen are kept next to the checkpoint, one version per
+    micro-batch, and expire after SEEN_KEPT_S plus the window.
+    """
+    spark = stream.sparkSession
     parsed = parse_messages(stream).where(F.col("ID").isNotNull())
-    schema = parsed.schema
-    deduped = (parsed.withWatermark("kafka_timestamp", f"{window_s} seconds").groupBy("ID")
-               .applyInPandasWithState(_dedupe_groups(window_s), schema, _DEDUPE_STATE, "append",
-                                       GroupStateTimeout.EventTimeTimeout))
-    writer = (deduped.writeStream.format("parquet").outputMode("append").option("path", out_path)
-              .option("checkpointLocation", checkpoint))
+    seen_table, order = f"{checkpoint.rstrip('/')}-seen", ["kafka_timestamp", "topic_partition", "msg_offset"]
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["ID", *order]).withColumn("new", F.lit(True))
+        seen = _version(spark, seen_table, batch_id - 1)
+        if seen is not None:
+            rows = rows.unionByName(seen.withColumn("new", F.lit(False)), allowMissingColumns=True)
+        before = F.lag("kafka_timestamp").over(Window.partitionBy("ID").orderBy(*order, "new"))
+        first = before.isNull() | (epoch_seconds(F.col("kafka_timestamp")) - epoch_seconds(before) > window_s)
+        rows = rows.withColumn("first", first).persist()
+        rows.where("new AND first").select(*batch.columns).write.mode("overwrite").parquet(_batch_path(out_path, batch_id))
+        newest = F.broadcast(rows.agg(F.max("kafka_timestamp").alias("newest")))
+        kept = F.col("kafka_timestamp") >= F.col("newest") - F.make_dt_interval(secs=F.lit(window_s + SEEN_KEPT_S))
+        (rows.crossJoin(newest).where(kept).select("ID", *order).distinct()
+         .write.mode("overwrite").parquet(_version_path(seen_table, batch_id)))
+        rows.unpersist()
+
+    writer = parsed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -278,11 +269,7 @@ def start_history_upsert(stream: DataFrame, facility_table: str, store, table: s
         recs = dsp.records(dsp.dispatch(batch, facilities, store,
                                         broadcast_facilities=dsp._facilities_size_ok(facilities)),
                            extra=["topic_partition", "msg_offset"])
-        current = f"{table}/current"
-        existing = spark.read.parquet(current) if path_exists(spark, current) else None
-        version = f"{table}/v{batch_id:010d}"
-        merge_history(existing, recs).write.mode("overwrite").parquet(version)
-        spark.read.parquet(version).write.mode("overwrite").parquet(current)
+        merge_history(_version(spark, table, batch_id - 1), recs).write.mode("overwrite").parquet(_version_path(table, batch_id))
 
     writer = parsed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -297,7 +284,7 @@ def dispatch_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     stream = stream_table(spark, folder, "incident_feed")
     _drain(start_history_upsert(stream, f"{root}/facilities", store, f"{root}/table", f"{root}/checkpoint",
                                 available_now=True))
-    return spark.read.parquet(f"{root}/table/current").select(*HISTORY_COLUMNS)
+    return latest_version(spark, f"{root}/table").select(*HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- windowed aggregates on the stream
@@ -308,17 +295,17 @@ LATE_AFTER = "25 hours"
 def start_incident_window_counts(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = False):
     """Incidents per hour of occurrence and severity, emitted once an hour can no longer change.
 
-    The first delivery of each ID is kept (state bounded by the watermark on
-    Start_Time, which copies of one incident share), reports more than a day late or over five minutes early are
-    dropped, and hourly windows on Start_Time are finalised by its watermark.
+    The first delivery of each ID is kept, and reports more than a day late or over
+    five minutes early are dropped. The watermark follows the start time, but never runs
+    ahead of the broker's clock: a report stamped days ahead can't close open hours.
     """
-    from ..functions.timeutil import epoch_seconds
     parsed = parse_messages(stream).where(F.col("ID").isNotNull() & F.col("Start_Time").isNotNull())
-    first = parsed.withWatermark("Start_Time", LATE_AFTER).dropDuplicatesWithinWatermark(["ID"])
+    happened = F.least("Start_Time", F.col("kafka_timestamp") + F.expr("INTERVAL 300 SECONDS"))
+    first = parsed.withColumn("happened", happened).withWatermark("happened", LATE_AFTER).dropDuplicatesWithinWatermark(["ID"])
     delay = epoch_seconds(F.col("kafka_timestamp")) - epoch_seconds(F.col("Start_Time"))
     on_time = first.where((delay <= 86_400) & (delay >= -300))
     counts = (on_time
-              .groupBy(F.window("Start_Time", "1 hour"), F.col("Severity").alias("severity"))
+              .groupBy(F.window("happened", "1 hour"), F.col("Severity").alias("severity"))
               .agg(F.count(F.lit(1)).alias("incidents"))
               .select(F.col("window.start").alias("window_start"), "severity", "incidents"))
     writer = (counts.writeStream.format("parquet").outputMode("append").option("path", out_path)
