@@ -150,6 +150,15 @@ def _both_ways(e: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
+def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
+    """``links`` (u, v) with m of their u from ``least`` (u, m).
+
+    The key rebuilt by an expression makes Spark shuffle both sides for the join, so it
+    can split the links of a node that most others already point at.
+    """
+    return links.join(least.select((F.col("u") + 0).alias("_of"), "m"), F.col("u") == F.col("_of")).drop("_of")
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for an undirected edge list (src, dst).
 
@@ -162,12 +171,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         # large-star: each neighbour v > u is linked to the smallest of u's closed neighbourhood
         nb = _both_ways(e)
         m = nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = _normalized(nb.join(m, "u").where(F.col("v") > F.col("u"))
+        large = _normalized(_with_least(nb, m).where(F.col("v") > F.col("u"))
                             .select(F.col("v").alias("u"), F.col("m").alias("v")))
         # small-star: u and its smaller neighbours are linked to the smallest of them
         nb = _both_ways(large).where(F.col("v") < F.col("u"))
         m = nb.groupBy("u").agg(F.min("v").alias("m"))
-        small = _normalized(nb.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = _normalized(_with_least(nb, m).select(F.col("v").alias("u"), F.col("m").alias("v"))
                             .unionByName(m.select("u", F.col("m").alias("v"))))
         nxt = _materialize(small)
         same = (nxt.join(e, ["u", "v"], "left_anti").isEmpty()

@@ -94,8 +94,13 @@ def nearest_within(probe: DataFrame, lat: str, lon: str, cubes: DataFrame, size_
     """
     assert size_m >= radius_m
     p = with_cube(with_ecef(probe, lat, lon, "_q"), size_m, "_q")
-    right = F.broadcast(cubes) if broadcast_cubes else cubes
-    joined = p.join(right, on=CUBE, how="left")
+    if broadcast_cubes:
+        joined = p.join(F.broadcast(cubes), on=CUBE, how="left")
+    else:
+        # Keys rebuilt by an expression make Spark shuffle both sides for the join, so it can split a
+        # cube with very many probe rows even if ``cubes`` comes straight from an aggregate.
+        right = cubes.select(*[(F.col(c) + 0).alias(f"_of{c}") for c in CUBE], "_items")
+        joined = p.join(right, [F.col(c) == F.col(f"_of{c}") for c in CUBE], "left").drop(*[f"_of{c}" for c in CUBE])
     limit = geo.chord_for_arc(radius_m) * (1 + 1e-12)
 
     def scored(i: Column) -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dispatch import required_beds
@@ -40,8 +40,12 @@ CANDIDATE_FIELDS = ["facility_id", "name", "lat", "lon", "icu_beds"]
 ROUTED_FIELDS = CANDIDATE_FIELDS + ["distance_m", "duration_sec", "distance_meters"]
 CHOICE_FIELDS = ["facility_id", "name", "lat", "lon", "icu_beds", "duration_sec", "distance_meters"]
 UNROUTABLE = -1.0
-# Lookup tables up to this many rows are broadcast to every task; larger ones are shuffle-joined.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Lookup tables up to this size in memory are broadcast to every executor; larger ones are shuffle-joined.
+BROADCAST_BYTES = 256 * 2**20
+# Bytes of a row without its list, and of a list element: a road node with its position, a facility with its costs.
+ROW_BYTES, NODE_BYTES, COST_BYTES = 64, 48, 40
+# Bytes of a facility record without its name, and the cubes that each is filed under.
+FACILITY_BYTES, FACILITY_CUBES = 160, 27
 
 
 def facility_cubes(facilities: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
@@ -101,47 +105,86 @@ def records(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 @dataclass
 class RoutingStore:
-    """Static lookup tables of one road map and facility table, stored for reuse."""
+    """Lookup tables of one road map (under ``map_path``) and the facilities routed on it, stored for reuse."""
 
+    map_path: str
     node_cubes: DataFrame
-    node_costs: DataFrame
+    moves: DataFrame
+    facilities: DataFrame
     matrix: DataFrame
+    node_costs: DataFrame
     broadcast_nodes: bool
     broadcast_costs: bool
 
 
-def _checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether a stored table is small enough to broadcast (an exact row count, not an estimate)."""
-    return df.limit(limit + 1).count() <= limit
+def _fits_broadcast(df: DataFrame, row_bytes: Column) -> bool:
+    """Whether all rows together, each of ``row_bytes`` in memory, are small enough to broadcast."""
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def build_routing_store(spark: SparkSession, folder: str, path: str) -> RoutingStore:
-    """Compute the road-node cubes and the per-node travel costs and write them under ``path``."""
-    edges, cubes, targets = routing.routing_inputs(spark, folder)
-    cubes.write.mode("overwrite").parquet(f"{path}/node_cubes")
-    routing.node_matrix(edges, targets).write.mode("overwrite").parquet(f"{path}/matrix")
-    node_costs(spark.read.parquet(f"{path}/matrix")).write.mode("overwrite").parquet(f"{path}/node_costs")
-    return load_routing_store(spark, path)
+def _stored_times(spark: SparkSession, map_path: str, facilities: DataFrame, matrix: DataFrame) -> RoutingStore:
+    """Write a version of the drive times beside the road map's tables and open it."""
+    path = new_path(spark, "drive-times")
+    facilities.select(*routing.PLACE).write.parquet(f"{path}/facilities")
+    matrix.write.parquet(f"{path}/matrix")
+    matrix = spark.read.parquet(f"{path}/matrix")
+    node_costs(matrix).write.parquet(f"{path}/node_costs")
+    cubes, costs = spark.read.parquet(f"{map_path}/node_cubes"), spark.read.parquet(f"{path}/node_costs")
+    return RoutingStore(map_path, cubes, spark.read.parquet(f"{map_path}/moves"), spark.read.parquet(f"{path}/facilities"),
+                        matrix, costs, _fits_broadcast(cubes, ROW_BYTES + NODE_BYTES * F.size("_items")),
+                        _fits_broadcast(costs, ROW_BYTES + COST_BYTES * F.size("costs")))
 
 
-def load_routing_store(spark: SparkSession, path: str) -> RoutingStore:
-    cubes = spark.read.parquet(f"{path}/node_cubes")
-    costs = spark.read.parquet(f"{path}/node_costs")
-    matrix = spark.read.parquet(f"{path}/matrix")
-    return RoutingStore(cubes, costs, matrix, _checked_broadcast(cubes), _checked_broadcast(costs))
+def build_routing_store(edges: DataFrame, nodes: DataFrame, facilities: DataFrame) -> RoutingStore:
+    """Compute and store the road-node cubes, the search moves and the drive times to ``facilities``."""
+    spark = edges.sparkSession
+    path = new_path(spark, "road-map")
+    routing.node_cubes(routing.road_nodes(edges, nodes), routing.SNAP_RADIUS_M).write.parquet(f"{path}/node_cubes")
+    routing.search_moves(edges).write.parquet(f"{path}/moves")
+    targets = routing.facility_nodes(facilities, spark.read.parquet(f"{path}/node_cubes"))
+    return _stored_times(spark, path, facilities, routing.drive_times(spark.read.parquet(f"{path}/moves"), targets))
+
+
+def refreshed_store(store: RoutingStore, facilities: DataFrame) -> RoutingStore:
+    """``store`` itself if it was built for these facilities, else a new version with drive times to them.
+
+    Only new and moved facilities are searched for.
+    """
+    now, before = facilities.select(*routing.PLACE), store.facilities
+    if now.subtract(before).unionByName(before.subtract(now)).isEmpty():
+        return store
+    matrix = routing.refreshed_times(store.matrix, before, facilities, store.moves, store.node_cubes)
+    return _stored_times(facilities.sparkSession, store.map_path, facilities, matrix.drop("refreshed"))
+
 
+_STORES: dict[tuple[str, str, bool], tuple[list, list, RoutingStore]] = {}
 
-_STORES: dict[tuple[str, str], str] = {}
 
+def _last_change(spark: SparkSession, folder: str, tables: list[str]) -> list:
+    """When the files of each table last changed, and its number of rows."""
+    return [tuple(read_table(spark, folder, t).agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1))).first())
+            for t in tables]
 
-def routing_store(spark: SparkSession, folder: str) -> RoutingStore:
-    """The routing store of a data folder, built once per application and reused."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _STORES:
-        path = new_path(spark, "routing")
-        build_routing_store(spark, folder, path)
-        _STORES[key] = path
-    return load_routing_store(spark, _STORES[key])
+
+def routing_store(spark: SparkSession, folder: str, traffic: bool = False) -> RoutingStore:
+    """The routing store of a data folder, built once per application and reused.
+
+    It is rebuilt when the road map has changed, and refreshed when the hospital
+    registry has. ``traffic`` takes drive times by observed speeds.
+    """
+    key = (spark.sparkContext.applicationId, folder, traffic)
+    roads = _last_change(spark, folder, ["osm_ways", "osm_nodes"] + ["traffic_speeds"] * traffic)
+    registry = _last_change(spark, folder, ["hospital_registry"])
+    built_roads, built_registry, store = _STORES.get(key, (None, None, None))
+    if roads != built_roads:
+        edges = routing.load_edges(spark, folder)
+        if traffic:
+            edges = routing.with_traffic(edges, read_table(spark, folder, "traffic_speeds"))
+        store = build_routing_store(edges, read_table(spark, folder, "osm_nodes"), fac.facility_preparation(spark, folder))
+    elif registry != built_registry:
+        store = refreshed_store(store, fac.facility_preparation(spark, folder))
+    _STORES[key] = (roads, registry, store)
+    return store
 
 
 def dispatch(incidents: DataFrame, facilities: DataFrame, store: RoutingStore | None,
@@ -171,14 +214,17 @@ def _snap_broadcast(df: DataFrame, store: RoutingStore) -> DataFrame:
 
 
 def _facilities_size_ok(facilities: DataFrame) -> bool:
-    return _checked_broadcast(facilities, BROADCAST_ROW_LIMIT // 27)
+    name = F.coalesce(F.octet_length("name"), F.lit(0))
+    return _fits_broadcast(facilities, FACILITY_CUBES * (FACILITY_BYTES + name))
 
 
-def decide(spark: SparkSession, folder: str, rule: str = "reference", routed: bool = True) -> DataFrame:
+def decide(spark: SparkSession, folder: str, rule: str = "reference", routed: bool = True, traffic: bool = False,
+           incidents: DataFrame | None = None) -> DataFrame:
+    """Dispatch ``incidents`` (all messages of the feed, unless given) with the folder's facilities and road map."""
     facilities = fac.facility_preparation(spark, folder)
-    store = routing_store(spark, folder) if routed else None
-    return dispatch(parse_incidents(spark, folder), facilities, store, rule,
-                    broadcast_facilities=_facilities_size_ok(facilities))
+    store = routing_store(spark, folder, traffic) if routed else None
+    incidents = parse_incidents(spark, folder) if incidents is None else incidents
+    return dispatch(incidents, facilities, store, rule, broadcast_facilities=_facilities_size_ok(facilities))
 
 
 # ---------------------------------------------------------------- candidate queries
@@ -238,6 +284,11 @@ def best_hospital_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return _choice_rows(decide(spark, folder, "corrected"))
 
 
+def dispatch_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrected choice of hospital by traffic-adjusted drive times."""
+    return _choice_rows(decide(spark, folder, "corrected", traffic=True))
+
+
 def dispatch_router_down(spark: SparkSession, folder: str) -> DataFrame:
     """Dispatch records when no drive times are available (every metric -1.0)."""
     return records(decide(spark, folder, routed=False))

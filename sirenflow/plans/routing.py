@@ -129,41 +129,6 @@ def facility_nodes(facilities: DataFrame, cubes: DataFrame) -> DataFrame:
     return snapped.where(F.col("node_id").isNotNull()).select("facility_id", "node_id")
 
 
-SHORTCUT_LEVELS = 4
-
-
-def way_shortcuts(edges: DataFrame, levels: int = SHORTCUT_LEVELS) -> DataFrame:
-    """Moves over runs of 2, 4, 8, ... consecutive edges of one way in one direction.
-
-    Each shortcut is the exact sum of the edges it spans, so adding them to
-    the search changes no result; a route along a way then needs a
-    logarithmic number of search rounds instead of one per segment. Shortcuts
-    are built by doubling inside each way (a join on way id and position), so
-    they grow with the map, at most ``levels`` times the edge count.
-    """
-    d = (F.col("edge_id") % 2).cast("int")
-    base = (edges.where(F.col("duration_s").isNotNull())
-            .select("way_id", d.alias("d"), F.when(d == 0, F.col("pos")).otherwise(-F.col("pos")).alias("seq"),
-                    F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
-                    F.col("duration_s").alias("cost"), F.col("length_m").alias("length")))
-    out, cur, span = [], base, 1
-    for _ in range(levels):
-        a = cur.alias("a")
-        b = cur.alias("b")
-        nxt = (a.join(b, (F.col("a.way_id") == F.col("b.way_id")) & (F.col("a.d") == F.col("b.d"))
-                      & (F.col("b.seq") == F.col("a.seq") + span) & (F.col("a.dst") == F.col("b.src")))
-               .select(F.col("a.way_id").alias("way_id"), F.col("a.d").alias("d"), F.col("a.seq").alias("seq"),
-                       F.col("a.src").alias("src"), F.col("b.dst").alias("dst"),
-                       (F.col("a.cost") + F.col("b.cost")).alias("cost"),
-                       (F.col("a.length") + F.col("b.length")).alias("length")))
-        out.append(nxt)
-        cur, span = nxt, span * 2
-    moves = out[0]
-    for m in out[1:]:
-        moves = moves.unionByName(m)
-    return moves.select("src", "dst", "cost", "length")
-
-
 def hop_closure(moves: DataFrame, hops: int, cutoff: float) -> DataFrame:
     """Least (cost, length) over all routes of 1..``hops`` moves, per (src, dst).
 
@@ -190,22 +155,38 @@ def hop_closure(moves: DataFrame, hops: int, cutoff: float) -> DataFrame:
 SEARCH_HOPS = 6
 
 
-def node_matrix(edges: DataFrame, targets: DataFrame, cutoff: float = MATRIX_CUTOFF_S,
-                shortcut_levels: int = 0, hops: int = SEARCH_HOPS) -> DataFrame:
+def search_moves(edges: DataFrame, cutoff: float = MATRIX_CUTOFF_S, hops: int = SEARCH_HOPS) -> DataFrame:
+    """(src, dst, cost, length): the moves that a drive-time search over ``edges`` takes, up to ``hops`` edges each."""
+    moves = edges.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
+                         F.col("duration_s").alias("cost"), F.col("length_m").alias("length"))
+    return hop_closure(moves, hops, cutoff) if hops > 1 else moves
+
+
+def drive_times(moves: DataFrame, targets: DataFrame, cutoff: float = MATRIX_CUTOFF_S) -> DataFrame:
     """(node_id, facility_id, duration_s, distance_m): least drive time from each node to each facility."""
     seeds = targets.select(F.col("node_id").alias("state"), F.col("facility_id").alias("target"),
                            F.lit(0.0).alias("cost"), F.lit(0.0).alias("length"))
-    moves = edges.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
-                         F.col("duration_s").alias("cost"), F.col("length_m").alias("length"))
-    if shortcut_levels:
-        moves = moves.unionByName(way_shortcuts(edges, shortcut_levels))
-    if hops > 1:
-        moves = hop_closure(moves, hops, cutoff)
     best = least_cost_to_targets(seeds, moves, cutoff)
     return best.select(F.col("state").alias("node_id"), F.col("target").alias("facility_id"),
                        F.col("cost").alias("duration_s"), F.col("length").alias("distance_m"))
 
 
+PLACE = ["facility_id", "lat", "lon"]
+
+
+def refreshed_times(matrix: DataFrame, placed: DataFrame, facilities: DataFrame, moves: DataFrame,
+                    cubes: DataFrame) -> DataFrame:
+    """``matrix``, built for the facilities ``placed``, brought up to date with ``facilities``.
+
+    Only new and moved facilities are searched for; their rows have ``refreshed``
+    true. Rows of facilities that are gone are left out.
+    """
+    now, before = facilities.select(*PLACE), placed.select(*PLACE)
+    kept = matrix.join(now.intersect(before), "facility_id", "left_semi")
+    added = drive_times(moves, facility_nodes(now.subtract(before), cubes))
+    return kept.withColumn("refreshed", F.lit(False)).unionByName(added.withColumn("refreshed", F.lit(True)))
+
+
 def routing_inputs(spark: SparkSession, folder: str):
     edges = load_edges(spark, folder)
     nodes = road_nodes(edges, read_table(spark, folder, "osm_nodes"))
@@ -224,6 +205,12 @@ def travel_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return routing_store(spark, folder).matrix
 
 
+def travel_matrix_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`travel_matrix`, with drive times by observed traffic speeds where a way has them."""
+    from .dispatch import routing_store
+    return routing_store(spark, folder, traffic=True).matrix
+
+
 def turn_matrix(edges: DataFrame, turns: DataFrame, targets: DataFrame, cutoff: float = MATRIX_CUTOFF_S,
                 hops: int = SEARCH_HOPS) -> DataFrame:
     """As :func:`node_matrix`, but routes follow allowed turns only (the search state is an edge)."""
@@ -299,13 +286,16 @@ def observed_speeds(speeds: DataFrame) -> DataFrame:
             .agg((F.sum(F.col("speed_kmh") * F.col("samples")) / F.sum("samples")).alias("observed_kmh")))
 
 
-def traffic_adjusted(edges: DataFrame, speeds: DataFrame) -> DataFrame:
-    obs = observed_speeds(speeds)
-    j = edges.join(obs, "way_id", "left")
+def with_traffic(edges: DataFrame, speeds: DataFrame) -> DataFrame:
+    """``edges`` with speed_kmh and duration_s by observed speed where the way has one; adds ``observed``."""
     kmh = F.coalesce(F.col("observed_kmh"), F.col("speed_kmh"))
-    return j.select("way_id", "pos", "from_node", "to_node", kmh.alias("speed_kmh"),
-                    F.try_divide(F.col("length_m"), kmh / 3.6).alias("duration_s"),
-                    F.col("observed_kmh").isNotNull().alias("observed"))
+    return (edges.join(observed_speeds(speeds), "way_id", "left")
+            .withColumns({"speed_kmh": kmh, "duration_s": F.try_divide(F.col("length_m"), kmh / 3.6),
+                          "observed": F.col("observed_kmh").isNotNull()}).drop("observed_kmh"))
+
+
+def traffic_adjusted(edges: DataFrame, speeds: DataFrame) -> DataFrame:
+    return with_traffic(edges, speeds).select("way_id", "pos", "from_node", "to_node", "speed_kmh", "duration_s", "observed")
 
 
 def traffic_adjusted_time(spark: SparkSession, folder: str) -> DataFrame:

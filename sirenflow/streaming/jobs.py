@@ -35,7 +35,8 @@ def start_dispatch_stream(stream: DataFrame, facility_table: str, store: dsp.Rou
     """Parse, dispatch and publish each micro-batch.
 
     The facility table is re-read for every micro-batch, so each incident sees
-    the facilities as they are when it is processed. Each batch is written
+    the facilities as they are when it is processed; drive times to new and
+    moved ones are computed first. Each batch is written
     under its own batch id (a replayed batch overwrites its own folder, so the
     file output neither loses nor repeats rows across restarts); with
     ``kafka=(servers, topic)`` the keyed JSON messages are also published.
@@ -44,7 +45,9 @@ def start_dispatch_stream(stream: DataFrame, facility_table: str, store: dsp.Rou
     parsed = parse_messages(stream)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal store
         facilities = spark.read.parquet(facility_table)
+        store = store and dsp.refreshed_store(store, facilities)
         decided = dsp.dispatch(batch, facilities, store, broadcast_facilities=dsp._facilities_size_ok(facilities))
         recs = dsp.records(decided)
         out = recs.withColumns({"key": F.col("incident_id").cast("string"),
@@ -265,7 +268,9 @@ def start_history_upsert(stream: DataFrame, facility_table: str, store, table: s
     parsed = parse_messages(stream)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal store
         facilities = spark.read.parquet(facility_table)
+        store = store and dsp.refreshed_store(store, facilities)
         recs = dsp.records(dsp.dispatch(batch, facilities, store,
                                         broadcast_facilities=dsp._facilities_size_ok(facilities)),
                            extra=["topic_partition", "msg_offset"])
