@@ -159,6 +159,11 @@ def gold_hospitals(spark: SparkSession, folder: str) -> DataFrame:
     return gold(facility_preparation(spark, folder))
 
 
+def write_gold_hospitals(spark: SparkSession, folder: str, table: str) -> None:
+    """Write the clean registry as the catalog table ``table``, replacing its previous version."""
+    gold_hospitals(spark, folder).write.mode("overwrite").saveAsTable(table)
+
+
 def history(registry: DataFrame) -> DataFrame:
     """Validity interval of every revision: valid until the facility's next revision."""
     w = Window.partitionBy("facility_id").orderBy("revised_at")

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.files import read_incident_csv
+from ..sources.files import incidents_from_lines
+from ..sources.tables import read_table
+from .incidents import parse_incidents
 
 COMMON_INCIDENT = ["incident_id", "severity", "start_time", "lat", "lon", "description", "source"]
 
 
-def incident_csv_backfill(spark: SparkSession, path: str) -> DataFrame:
-    """Incidents read from exported CSV history files (either timestamp layout)."""
-    return read_incident_csv(spark, path)
+def incident_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The incident history of earlier years, from the lines of its CSV exports."""
+    return incidents_from_lines(read_table(spark, folder, "incident_csv"))
 
 
 def normalize(sources: dict[str, tuple[DataFrame, dict[str, str]]], columns: list[str] | None = None) -> DataFrame:
@@ -32,3 +34,9 @@ def normalize(sources: dict[str, tuple[DataFrame, dict[str, str]]], columns: lis
 INCIDENT_FEED_MAPPING = {"incident_id": "ID", "severity": "Severity", "start_time": "Start_Time",
                          "lat": "Start_Lat", "lon": "Start_Lng", "description": "Description"}
 INCIDENT_CSV_MAPPING = INCIDENT_FEED_MAPPING
+
+
+def silver_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Live and exported incidents in one layout, with the source of each row."""
+    return normalize({"feed": (parse_incidents(spark, folder), INCIDENT_FEED_MAPPING),
+                      "csv_export": (incident_csv_scan(spark, folder), INCIDENT_CSV_MAPPING)})

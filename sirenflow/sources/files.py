@@ -33,13 +33,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def read_facility_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_facility_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """The raw facility export: header row, quoted commas, X = longitude, Y = latitude.
 
     Returned in the registry layout (facility_id is NULL: the export has none).
+    ``line_breaks`` allows them inside quoted fields; Spark then reads each file in one task.
     """
     raw = (spark.read.schema(FACILITY_CSV).option("header", True).option("quote", '"')
-           .option("escape", '"').option("multiLine", True).csv(path))
+           .option("escape", '"').option("multiLine", line_breaks).csv(path))
     return raw.select(F.lit(None).cast("long").alias("facility_id"), F.col("NAME").alias("name"),
                       F.col("X").alias("x"), F.col("Y").alias("y"), F.col("STATE").alias("state"),
                       F.col("STATUS").alias("status"), F.col("BEDS").alias("beds"),
@@ -56,15 +57,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 US_CLOCK_PATTERN = "M/d/yyyy h:mm a"
 
 
-def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Incident history exported as CSV, in the parsed-incident layout.
+def typed_incidents(raw: DataFrame) -> DataFrame:
+    """Rows of an incident export in the parsed-incident layout.
 
     Start_Time may be ``YYYY-MM-DD hh:mm:ss[.fffffffff]`` (or with ``T``/``Z``)
     or ``MM/DD/YYYY h:mm AM``; both are read as UTC. Empty cells are NULL and a
     non-integer severity is NULL.
     """
-    raw = (spark.read.schema(INCIDENT_CSV).option("header", True).option("escape", '"')
-           .option("multiLine", True).csv(path))
     text = F.trim(F.col("Start_Time"))
     us = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(US_CLOCK_PATTERN + " XXX"))
     sev = F.col("Severity")
@@ -75,6 +74,21 @@ def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
         "Start_Lat", "Start_Lng", "Description")
 
 
+def read_incident_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """Incident history exported as CSV files, as :func:`typed_incidents` gives it.
+
+    ``line_breaks`` allows them inside quoted fields; Spark then reads each file in one task.
+    """
+    return typed_incidents(spark.read.schema(INCIDENT_CSV).option("header", True).option("escape", '"')
+                           .option("multiLine", line_breaks).csv(path))
+
+
+def incidents_from_lines(lines: DataFrame) -> DataFrame:
+    """The same from the lines of exported files (line_no, line); line 1 of a file is its header."""
+    layout = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in INCIDENT_CSV)
+    return typed_incidents(lines.where("line_no > 1").select(F.from_csv("line", F.lit(layout), {"escape": '"'}).alias("r")).select("r.*"))
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
                     partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
                     partitions: int | None = None) -> DataFrame:

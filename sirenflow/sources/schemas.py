@@ -33,6 +33,13 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.IntegerType()),
         T.StructField("line", T.StringType()),
     ]),
+    "incident_csv": T.StructType([
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("exported_at", T.TimestampType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]),
     "incident_feed": T.StructType([
         T.StructField("topic_partition", T.IntegerType()),
         T.StructField("msg_offset", T.LongType()),
