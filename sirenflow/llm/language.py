@@ -92,13 +92,20 @@ def fit(samples: dict[str, list[str]], table: PieceTable, rounds: int = 3) -> tu
 
 
 def training_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> dict[str, list[str]]:
-    """Up to SAMPLE_TEXTS texts of each language, those whose ids have the least hashes."""
-    usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.length(text_col) <= SAMPLE_LENGTH))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS).select("doc_id").distinct())
+    """Up to SAMPLE_TEXTS texts of each language, those whose ids have the least hashes.
+
+    A first cut by hash, from the number of texts in a language, leaves a few times as many as
+    needed, so no task orders all texts of a language. Of rows that repeat an id one counts.
+    """
+    usable = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.length(text_col) <= SAMPLE_LENGTH))
+              .select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+              .withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 40)) / 2 ** 40))
+    rates = usable.groupBy("lang").agg((4 * SAMPLE_TEXTS / F.count("*")).alias("rate")).withColumnRenamed("lang", "of_lang")
+    near = usable.join(rates, (F.col("lang") == F.col("of_lang")) & (F.col("place") < F.col("rate")))
+    one_each = near.groupBy("lang", "place", "doc_id").agg(F.min("text").alias("text"))
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
     found: dict[str, list[str]] = {}
-    for row in usable.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "doc_id").collect():
+    for row in one_each.withColumn("number", F.row_number().over(order)).where(F.col("number") <= SAMPLE_TEXTS).select("lang", "text").collect():
         found.setdefault(row.lang, []).append(row.text)
     return found
 
