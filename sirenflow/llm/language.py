@@ -101,7 +101,8 @@ def training_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str)
               .select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
               .withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 40)) / 2 ** 40))
     rates = usable.groupBy("lang").agg((4 * SAMPLE_TEXTS / F.count("*")).alias("rate")).withColumnRenamed("lang", "of_lang")
-    near = usable.join(rates, (F.col("lang") == F.col("of_lang")) & (F.col("place") < F.col("rate")))
+    # One row per language, of which the model holds far more: small enough to broadcast, so the cut comes before any shuffle.
+    near = usable.join(F.broadcast(rates), (F.col("lang") == F.col("of_lang")) & (F.col("place") < F.col("rate")))
     one_each = near.groupBy("lang", "place", "doc_id").agg(F.min("text").alias("text"))
     order = Window.partitionBy("lang").orderBy("place", "doc_id")
     found: dict[str, list[str]] = {}
