@@ -50,9 +50,10 @@ def with_neighbour_cubes(df: DataFrame, size_m: float, prefix: str = "_") -> Dat
 
 def radius_pairs(probe: DataFrame, probe_lat: str, probe_lon: str,
                  target: DataFrame, target_lat: str, target_lon: str,
-                 radius_m: float, distance_col: str = "distance_m") -> DataFrame:
+                 radius_m: float, distance_col: str = "distance_m", equal: tuple[str, ...] = ()) -> DataFrame:
     """Every (probe, target) pair at most ``radius_m`` apart, boundary included.
 
+    Columns named in ``equal`` exist on both sides; only pairs with the same values in them count.
     Rows with a NULL coordinate on either side never match. Columns of both
     sides are kept (they must not clash) and ``distance_col`` is added.
     """
@@ -63,7 +64,7 @@ def radius_pairs(probe: DataFrame, probe_lat: str, probe_lon: str,
                   target_lat, target_lon, "_t"), radius_m, "_t")
     limit = geo.chord_for_arc(radius_m) * (1 + 1e-12)
     c = geo.chord(F.col("_px"), F.col("_py"), F.col("_pz"), F.col("_tx"), F.col("_ty"), F.col("_tz"))
-    joined = p.join(t, on=CUBE, how="inner").where(c <= F.lit(limit))
+    joined = p.join(t, on=[*equal, *CUBE], how="inner").where(c <= F.lit(limit))
     d = geo.arc_from_chord(c)
     return (joined.withColumn(distance_col, d).where(F.col(distance_col) <= F.lit(float(radius_m)))
             .drop(*CUBE, "_px", "_py", "_pz", "_tx", "_ty", "_tz"))

@@ -1,13 +1,17 @@
-"""What was free when: ambulances per hour and map cell, and the time hospitals had no ICU bed free."""
+"""What was free when: ambulances per hour and map cell or near an incident, and the time hospitals had no ICU bed free."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import geo
+from ..operators.spatial import radius_pairs
 from ..sources.tables import read_table
+from .ambulances import VALID_FIX_SQL
 from .capacity import cell
+from .dispatch import DISTANCE_SQL
+from .incidents import FIRST_DELIVERY_SQL, kept_incidents
 
 HOUR_S = 3600
 DAY_US = 86_400_000_000
@@ -106,3 +110,66 @@ parts AS (
 SELECT facility_id, day, sum(minutes) AS known_min, coalesce(sum(minutes) FILTER (free = 0), 0) AS full_min
 FROM parts WHERE minutes > 0 GROUP BY ALL
 """
+
+
+UNIT_RADIUS_M = 10_000
+
+
+def known_states(fixes: DataFrame, last_hour: Column) -> DataFrame:
+    """What was known of each unit: its latest fix among those received by ``since``, valid up to ``until``.
+
+    States are cut at full hours, up to ``last_hour`` (hours since 1970), so a unit with very
+    many fixes is spread over many groups. ``until`` is null for the last state of an hour.
+    """
+    fixes = (fixes.where(geo.coords_valid(F.col("lat"), F.col("lon")) & F.col("unit_status").isNotNull())
+             .select("unit_id", F.floor(F.unix_seconds("received_at") / HOUR_S).alias("hour"), F.col("received_at").alias("since"),
+                     F.struct("fix_time", "fix_id", "lat", "lon", "unit_status").alias("state")))
+    by_hour = Window.partitionBy("unit_id").orderBy("hour")
+    held = (fixes.groupBy("unit_id", "hour").agg(F.max("state").alias("state"))
+            .select("unit_id", "hour", F.max("state").over(by_hour).alias("state"), F.coalesce(F.lead("hour").over(by_hour), last_hour).alias("end"))
+            .where("end > hour").select("unit_id", F.explode(F.sequence(F.col("hour") + 1, "end")).alias("hour"), "state")
+            .withColumn("since", F.timestamp_seconds(F.col("hour") * HOUR_S)))
+    inside = Window.partitionBy("unit_id", "hour").orderBy("since", "state")
+    return (fixes.unionByName(held)
+            .select("unit_id", "hour", "since", F.lead("since").over(inside).alias("until"), F.max("state").over(inside).alias("state"))
+            .select("unit_id", "hour", "since", "until", "state.*"))
+
+
+def nearest_units(incidents: DataFrame, fixes: DataFrame, radius_m: float = UNIT_RADIUS_M) -> DataFrame:
+    """The nearest unit known to be available when each incident was reported; nulls if none was in range.
+
+    Incidents meet the states of the same hour in the map cubes around them, so no incident
+    is compared with all units.
+    """
+    incidents = incidents.select(F.col("ID").alias("incident_id"), F.col("kafka_timestamp").alias("reported_at"), "Start_Lat", "Start_Lng",
+                                 F.floor(F.unix_seconds("kafka_timestamp") / HOUR_S).alias("hour"))
+    free = (known_states(fixes, incidents.agg(F.max("hour")).scalar())
+            .where((F.col("unit_status") == "available") & (F.col("until").isNull() | (F.col("until") > F.col("since")))))
+    pairs = radius_pairs(free, "lat", "lon", incidents, "Start_Lat", "Start_Lng", radius_m, equal=("hour",))
+    nearest = (pairs.where((F.col("since") <= F.col("reported_at")) & (F.col("until").isNull() | (F.col("until") > F.col("reported_at"))))
+               .groupBy("incident_id").agg(F.min(F.struct("distance_m", "unit_id", "fix_id", "fix_time")).alias("unit")))
+    return incidents.select("incident_id").join(nearest, "incident_id", "left").select(
+        "incident_id", "unit.unit_id", "unit.fix_id", "unit.fix_time", "unit.distance_m")
+
+
+def nearest_ambulance(spark: SparkSession, folder: str) -> DataFrame:
+    """For each located incident, the nearest ambulance known to be available when the report came in."""
+    located = kept_incidents(spark, folder).where(geo.coords_valid(F.col("Start_Lat"), F.col("Start_Lng")))
+    return nearest_units(located, read_table(spark, folder, "ambulance_fixes"))
+
+
+NEAREST_AMBULANCE_SQL = f"""
+WITH reports AS (
+    SELECT * FROM (SELECT ID AS incident_id, kafka_timestamp, Start_Lat AS lat, Start_Lng AS lon FROM ({FIRST_DELIVERY_SQL}))
+    WHERE {VALID_FIX_SQL}),
+known AS (
+    SELECT r.incident_id, a.unit_id, max({{'fix_time': a.fix_time, 'fix_id': a.fix_id, 'lat': a.lat, 'lon': a.lon, 'status': a.unit_status}}) AS fix
+    FROM reports r JOIN (SELECT * FROM ambulance_fixes WHERE {VALID_FIX_SQL} AND unit_status IS NOT NULL) a ON a.received_at <= r.kafka_timestamp
+    GROUP BY r.incident_id, a.unit_id),
+free AS (SELECT incident_id, unit_id, fix.fix_id AS fix_id, fix.fix_time AS fix_time, fix.lat AS lat, fix.lon AS lon FROM known WHERE fix.status = 'available'),
+near AS (
+    SELECT i.incident_id, f.unit_id, f.fix_id, f.fix_time, {DISTANCE_SQL} AS distance_m
+    FROM reports i JOIN free f ON f.incident_id = i.incident_id),
+best AS (SELECT DISTINCT ON (incident_id) * FROM near WHERE distance_m <= {UNIT_RADIUS_M} ORDER BY incident_id, distance_m, unit_id)
+SELECT r.incident_id, unit_id, fix_id, fix_time, distance_m FROM reports r LEFT JOIN best ON best.incident_id = r.incident_id
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["hospital_registry", "incident_feed", "incident_closures", "icu_changes", "er_reports",
-          "ambulance_fixes", "osm_nodes", "osm_ways", "osm_relations", "traffic_speeds"]
+          "ambulance_fixes", "osm_nodes", "osm_ways", "osm_relations", "traffic_speeds", "incident_csv"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
