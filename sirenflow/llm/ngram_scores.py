@@ -1,10 +1,13 @@
-"""Log-probability of texts under a backoff automaton of word n-grams.
+"""Log-probability of texts under a backoff automaton of word pairs.
 
-The automaton has a root state with smoothed single-word probabilities and one
-state for each frequent word just read. A state's arcs hold the probabilities of the
-frequent words seen after it; for any other word its failure arc leads to the root at
-a price. All counts come from all training texts. The root's arcs for the most frequent
-words are sent to every task; the probabilities of the others join by a shuffle.
+The automaton has a root state with smoothed single-word probabilities and one state for
+each word just read. A state's arcs hold the probabilities of the words seen after it; for
+any other word its failure arc leads to the root at a price. All words and all pairs of
+adjacent words of the training texts are counted. The most frequent of both are sent
+to every task; the others join by a shuffle.
+
+Every word of a text leaves its state once, so a text's score is the sum of the root's
+log-probability and the failure price of each word, and of a gain for each pair that has an arc.
 """
 
 from __future__ import annotations
@@ -18,12 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import written
-from .words import places, slices, word_hashes
+from .words import mix, places, slices, word_hashes
 
-#: Words whose root arcs every task holds, at most (12 bytes each).
-SHARED_WORDS = 1_000_000
-#: Words with a state of their own, at most; arcs are at most their square.
-STATES = 1_024
+#: Words and pairs that every task holds, at most (24 bytes each).
+SHARED_WORDS, SHARED_PAIRS = 1_000_000, 2_000_000
 #: Taken off the count of every seen pair and given to the failure arc.
 DISCOUNT = 0.75
 #: Stands for the end of a text among the words' hashes.
@@ -47,72 +48,56 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words above the lowest frequency that at most ``most`` words reach, and their counts, in order of the words."""
+def frequent(counts: DataFrame, most: int) -> Column:
+    """Holds for the rows of ``counts`` (n) above the lowest frequency that at most ``most`` rows reach."""
     level = F.floor(F.log2("n") * 16)
     levels = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
-    reached = np.cumsum([row["count"] for row in levels])
-    kept = int(np.searchsorted(reached, most, side="right"))
-    if not kept:
-        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
-    table = counts.where(level >= levels[kept - 1].level).toArrow()
-    words, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(words)
-    return words[order], n[order]
-
-
-def pair_codes(words: np.ndarray, lengths: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """For each token the state before it times STATES plus its own place; -1 without a state, -2 - state without an arc."""
-    own = places(words, states)
-    before = np.concatenate([[-1], own[:-1]])
-    before[np.cumsum(lengths)[:-1]] = -1
-    return np.where(before < 0, -1, np.where(own < 0, -2 - before, before * STATES + own))
-
-
-def arc_counts(docs: DataFrame, states: np.ndarray) -> DataFrame:
-    """(code, n): how often one frequent word follows another in ``docs`` (text)."""
+    kept = int(np.searchsorted(np.cumsum([row["count"] for row in levels]), most, side="right"))
+    return level >= levels[kept - 1].level if kept else F.lit(False)
+
+
+def codes(words: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """-1 - place for the words in the sorted array ``shared``, which compresses well, and the hash for all others."""
+    place = places(words, shared)
+    return np.where(place < 0, words.view(np.int64), -1 - place)
+
+
+def pair_counts(docs: DataFrame, shared: np.ndarray) -> DataFrame:
+    """(before, after, n): how often one token follows another in ``docs`` (text), as codes; END comes before each text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                codes = pair_codes(*tokens(part["text"]), states)
-                codes, n = np.unique(codes[codes >= 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["code", "n"])
+                distinct, which = np.unique(tokens(part["text"])[0], return_inverse=True)
+                pairs, n = np.unique(np.roll(which, 1) * len(distinct) + which, return_counts=True)
+                coded = codes(distinct, shared)
+                yield pa.RecordBatch.from_arrays([pa.array(coded[pairs // len(distinct)]), pa.array(coded[pairs % len(distinct)]), pa.array(n)], names=["before", "after", "n"])
+
+    return docs.select("text").mapInArrow(count, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+
 
-    return docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+def with_word(pairs: DataFrame, side: str, words: DataFrame, column: str, n_shared: int) -> DataFrame:
+    """``pairs`` with a column of ``words`` (word) for the word on one side; only pairs with a rare word there are shuffled."""
+    is_shared = lambda word: F.col(word).between(-n_shared, -1)
+    of_side = words.select(F.col("word").alias(f"{side}_word"), column)
+    same = F.col(side) == F.col(f"{side}_word")
+    return (pairs.where(is_shared(side)).join(F.broadcast(of_side.where(is_shared(f"{side}_word"))), same)
+            .unionByName(pairs.where(~is_shared(side)).join(of_side.where(~is_shared(f"{side}_word")), same)).drop(f"{side}_word"))
 
 
 class Automaton:
-    """Root arcs, states, arcs and failure arcs as sorted arrays of log10 probabilities."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, states: np.ndarray, codes: np.ndarray, pairs: np.ndarray, total: int, distinct: int) -> None:
-        self.words, self.states = words, states
-        self.root = np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1)))
-        order = np.argsort(codes)
-        self.codes, pairs = codes[order], pairs[order]
-        before, after = self.codes // STATES, self.codes % STATES
-        seen = counts[places(states, words)] if len(states) else np.empty(0)
-        direct = (pairs - DISCOUNT) / seen[before]
-        rest = 1 - np.bincount(before, direct, minlength=len(states))
-        self.arcs = np.log10(direct + rest[before] * 10 ** self.root[places(states, words)[after]])
-        self.failure = np.log10(np.maximum(rest, 1e-12))
-
-    def scores(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log10 probability of each token from its state and from the root, and its place among the root's arcs.
-
-        The state after a token depends on that token alone, so all tokens are scored
-        at once. Tokens without a root arc here count as 0 at the root.
-        """
-        distinct, which = np.unique(words, return_inverse=True)
-        place = places(distinct, self.words)[which]
-        root = np.where(place < 0, 0.0, self.root[place]) if len(self.root) else np.zeros(len(words))
-        codes = pair_codes(words, lengths, self.states)
-        arc = places(codes, self.codes)
-        full = root.copy()
-        full[arc >= 0] = self.arcs[arc[arc >= 0]]
-        failed = (arc < 0) & (codes != -1)
-        state = np.where(codes[failed] >= 0, codes[failed] // STATES, -2 - codes[failed])
-        full[failed] += self.failure[state]
-        return full, root, place
+    """The frequent words with their log10 probability at the root and failure price, and the frequent pairs with their gain."""
+
+    def __init__(self, hashes: np.ndarray, words: pa.Table, pairs: pa.Table) -> None:
+        self.hashes, self.root, self.failure = hashes, np.zeros(len(hashes)), np.zeros(len(hashes))
+        place = -1 - words["word"].to_numpy()
+        self.root[place], self.failure[place] = words["root"].to_numpy(), words["failure"].to_numpy()
+        arcs = self.arc_keys(pairs["before"].to_numpy(), pairs["after"].to_numpy())
+        order = np.argsort(arcs)
+        self.arcs, self.gains = arcs[order], pairs["gain"].to_numpy()[order]
+
+    @staticmethod
+    def arc_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return mix(mix(before.view(np.uint64)) + after.view(np.uint64))
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,34 +113,61 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     learned = docs.where(training).select(F.col(text_col).alias("text"))
     counts = written(word_counts(learned), "word-counts")
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    words, n = frequent_words(counts, SHARED_WORDS)
-    states = np.sort(words[np.lexsort((words, -n))[:STATES]])
-    arcs = arc_counts(learned, states).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        Automaton(words, n, states, arcs["code"].to_numpy(), arcs["n"].to_numpy(), total, distinct))
+    hashes = np.sort(counts.where(frequent(counts, SHARED_WORDS)).select("word").toArrow()["word"].to_numpy().view(np.uint64))
+    pairs = written(pair_counts(learned, hashes), "pair-counts")
+
+    chance = lambda n: (n + 0.1) / (total + 0.1 * (distinct + 1))
+    price = F.when(F.col("word") != int(codes(np.array([END]), hashes)[0]), F.log10(DISCOUNT * F.col("followers") / F.col("n"))).otherwise(0.0)
+    words = written(pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("n"), F.count("*").alias("followers"))
+                    .select("word", "followers", chance(F.col("n")).alias("chance"), F.log10(chance(F.col("n"))).alias("root"), price.alias("failure")), "words")
+    is_frequent = frequent(pairs, SHARED_PAIRS)
+
+    def gains(some: DataFrame) -> DataFrame:
+        """(before, after, gain): what an arc adds to the log10 probability by way of the root."""
+        known = with_word(with_word(some, "before", words, "followers", len(hashes)), "after", words, "chance", len(hashes))
+        return known.select("before", "after", F.log10(1 + (F.col("n") - DISCOUNT) / (DISCOUNT * F.col("followers") * F.col("chance"))).alias("gain"))
+
+    shared = docs.sparkSession.sparkContext.broadcast(Automaton(
+        hashes, words.where(F.col("word").between(-len(hashes), -1)).select("word", "root", "failure").toArrow(), gains(pairs.where(is_frequent)).toArrow()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
+        row, model = TaskContext.get().partitionId() << 40, shared.value
         for batch in batches:
             for part in slices(batch, "text"):
-                words, lengths = tokens(part["text"])
-                full, root, place = shared.value.scores(words, lengths)
+                hashed, lengths = tokens(part["text"])
                 starts = np.cumsum(lengths) - lengths
-                rare = np.concatenate([[0], np.cumsum(place < 0)])
-                ends = np.append(rare[starts], rare[-1])
+                distinct, which = np.unique(hashed, return_inverse=True)
+                place = places(distinct, model.hashes)
+                root, failure = (np.where(place < 0, 0.0, np.append(values, 0.0)[place])[which] for values in (model.root, model.failure))
+                after = codes(distinct, model.hashes)[which]
+                inside = np.ones(len(after), dtype=bool)
+                inside[starts] = False  # a text's first word is read at the root
+                before = np.roll(after, 1)
+                arcs, arc = np.unique(model.arc_keys(before, after), return_inverse=True)
+                arc = places(arcs, model.arcs)[arc]
+                gain = np.where(inside & (arc >= 0), np.append(model.gains, 0.0)[arc], 0.0)
+                known, rare_pair = place[which] >= 0, inside & (arc < 0)
+
+                def lists(chosen: np.ndarray, values: pa.Array) -> pa.Array:
+                    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.add.reduceat(chosen.astype(np.int64), starts))), pa.int32()), values)
+
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + len(lengths))), part["doc_id"], pa.array(lengths), pa.array(np.add.reduceat((place >= 0).astype(np.int64), starts)),
-                     pa.array(np.add.reduceat(root, starts)), pa.array(np.add.reduceat(full, starts)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[place < 0].view(np.int64)))],
-                    names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                    [pa.array(np.arange(row, row + len(lengths))), part["doc_id"], pa.array(lengths), pa.array(np.add.reduceat(known.astype(np.int64), starts)),
+                     pa.array(np.add.reduceat(root, starts)), pa.array(np.add.reduceat(root + failure + gain, starts)), lists(~known, pa.array(after[~known])),
+                     lists(rare_pair, pa.StructArray.from_arrays([pa.array(before[rare_pair]), pa.array(after[rare_pair])], names=["first", "second"]))],
+                    names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare_words", "rare_pairs"])
                 row += len(lengths)
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    scored = written(texts.mapInArrow(score, f"row long, doc_id {id_type}, n_tokens long, n_known long, base_score double, score double, rare array<long>"), "scores")
-    rare = scored.select("row", F.explode("rare").alias("rare_word"))
-    share = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (total + 0.1 * (distinct + 1)))
-    others = (rare.join(counts, F.col("rare_word") == F.col("word"), "left")
-              .groupBy(F.col("row").alias("of_row")).agg(F.sum(share).alias("log"), F.count("n").alias("known")))
-    return scored.join(others, F.col("row") == F.col("of_row"), "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        *[(F.col(c) + F.coalesce("log", F.lit(0.0))).alias(c) for c in ("base_score", "score")])
+    scored = written(texts.mapInArrow(score, f"row long, doc_id {id_type}, n_tokens long, n_known long, base_score double, score double, "
+                                             "rare_words array<long>, rare_pairs array<struct<first: long, second: long>>"), "scores")
+    unseen = float(np.log10(0.1 / (total + 0.1 * (distinct + 1))))
+    by_word = (scored.select("row", F.explode("rare_words").alias("rare_word")).join(words, F.col("rare_word") == F.col("word"), "left")
+               .groupBy(F.col("row").alias("word_row")).agg(F.sum(F.coalesce("root", F.lit(unseen))).alias("rare_root"), F.sum("failure").alias("rare_failure"), F.count("word").alias("rare_known")))
+    by_pair = (scored.select("row", F.inline("rare_pairs")).join(gains(pairs.where(~is_frequent)), (F.col("first") == F.col("before")) & (F.col("second") == F.col("after")))
+               .groupBy(F.col("row").alias("pair_row")).agg(F.sum("gain").alias("rare_gain")))
+    or_none = lambda name: F.coalesce(name, F.lit(0))
+    return (scored.join(by_word, F.col("row") == F.col("word_row"), "left").join(by_pair, F.col("row") == F.col("pair_row"), "left")
+            .select("doc_id", "n_tokens", (F.col("n_known") + or_none("rare_known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                    (F.col("base_score") + or_none("rare_root")).alias("base_score"),
+                    (F.col("score") + or_none("rare_root") + or_none("rare_failure") + or_none("rare_gain")).alias("score")))

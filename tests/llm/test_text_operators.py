@@ -107,24 +107,33 @@ def test_planes_of_several_blocks():
 @pytest.mark.parametrize("shared", [1_000_000, 3])
 def test_scores(docs, monkeypatch, shared):
     monkeypatch.setattr(ngram_scores, "SHARED_WORDS", shared)
+    monkeypatch.setattr(ngram_scores, "SHARED_PAIRS", shared)
     found = {r.doc_id: r for r in ngram_scores.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
     tokens = [[*(t or "").encode().lower().split(), None] for t in TEXTS]
     seen = Counter(w for n, words in enumerate(tokens) if n % 4 for w in words)
-    total = sum(seen.values())
+    pairs = Counter(pair for n, words in enumerate(tokens) if n % 4 for pair in zip(words, words[1:]))
+    followers, total = Counter(before for before, _ in pairs), sum(seen.values())
+
+    def chance(word, before=None):
+        alone = (seen[word] + 0.1) / (total + 0.1 * (len(seen) + 1))
+        if not seen[before] or before is None:
+            return alone
+        return max(pairs[before, word] - 0.75, 0) / seen[before] + 0.75 * followers[before] / seen[before] * alone
+
+    for before in seen:
+        assert math.isclose(sum(chance(w, before) for w in [*seen, "unseen"]), 1, rel_tol=1e-9)
     for n, words in enumerate(tokens):
-        base = sum(math.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in words)
-        assert math.isclose(found[n].base_score, base, abs_tol=1e-6) and found[n].score <= 1e-9
+        assert math.isclose(found[n].base_score, sum(math.log10(chance(w)) for w in words), abs_tol=1e-6) and found[n].score <= 1e-9
+        assert math.isclose(found[n].score, sum(math.log10(chance(w, before)) for before, w in zip([None, *words], words)), abs_tol=1e-6)
         assert (found[n].n_tokens, found[n].n_known, found[n].train_tokens) == (len(words), sum(seen[w] > 0 for w in words), total)
 
 
-def test_word_probabilities_add_up_in_every_state():
-    words, counts = np.arange(6, dtype=np.uint64), np.array([5, 4, 3, 2, 2, 1])
-    codes, pairs = np.array([1, 2, ngram_scores.STATES]), np.array([3, 1, 4])
-    model = ngram_scores.Automaton(words, counts, words[:3], codes, pairs, int(counts.sum()), 6)
-    unseen = 0.1 / (counts.sum() + 0.1 * 7)
-    for state in range(3):
-        scores = [model.scores(np.array([state, w], dtype=np.uint64), np.array([2]))[0][1] for w in range(6)]
-        assert math.isclose(sum(10 ** s for s in scores) + unseen * 10 ** model.failure[state], 1, rel_tol=1e-9)
+def test_pairs_of_all_words_are_learned(spark):
+    #: Made-up words, each twice: more than a thousand, all equally frequent.
+    rows = [(n, f"w{n} v{n}") for n in range(3000)] * 2 + [(3000 + n, f"w{n} v{n + 1}") for n in range(2999)]
+    scores = ngram_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 3000)
+    gained = {r.doc_id: r.score - r.base_score for r in scores.collect()}
+    assert all((gained[n] > 2) == (n < 3000) for n in gained)
 
 
 def test_shards_are_even_and_stable():
