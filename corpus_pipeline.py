@@ -16,9 +16,12 @@ from sirenflow.llm.tables import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without text or without any letter."""
+    """Drop documents that are in no language: those without text or without any letter.
+
+    If no document is labelled, no language can be told, and all documents with a letter stay.
+    """
     judged = language.identify_languages(docs, F.lit(True))
-    return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return judged.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from .pieces import SPACE, Lattice, PieceTable
 from .tables import schema_with
 from .words import slices
 
-#: Labelled texts per language that the probabilities are fitted on, and their longest length.
+#: Labelled texts per language that the probabilities are fitted on, and the characters read of each.
 SAMPLE_TEXTS, SAMPLE_LENGTH = 400, 20_000
 #: A word with the space before it; longer words are cut into stretches.
 STRETCH = re.compile(r" ?\S{1,20}")
@@ -94,11 +94,13 @@ def fit(samples: dict[str, list[str]], table: PieceTable, rounds: int = 3) -> tu
 def training_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> dict[str, list[str]]:
     """Up to SAMPLE_TEXTS texts of each language, those whose ids have the least hashes.
 
+    Of each text the first SAMPLE_LENGTH characters from its first letter on count; texts without a letter teach nothing.
+
     A first cut by hash, from the number of texts in a language, leaves a few times as many as
     needed, so no task orders all texts of a language. Of rows that repeat an id one counts.
     """
-    usable = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.length(text_col) <= SAMPLE_LENGTH))
-              .select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    usable = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+              .select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.substring(F.regexp_replace(text_col, r"^\P{L}+", ""), 1, SAMPLE_LENGTH).alias("text"))
               .withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 40)) / 2 ** 40))
     rates = usable.groupBy("lang").agg((4 * SAMPLE_TEXTS / F.count("*")).alias("rate")).withColumnRenamed("lang", "of_lang")
     # One row per language, of which the model holds far more: small enough to broadcast, so the cut comes before any shuffle.

@@ -20,3 +20,8 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert ids[2] == [*range(30)]
     assert set(ids[3]) <= set(ids[2]) and max(map(ids[3].count, ids[3])) <= 2 and ids[4] == ids[3]
     assert docs.where("text = decoded").count() == len(ids[3])
+
+
+def test_unlabelled_documents_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(1, SENTENCE, None), (2, "12 34", None), (3, None, None), (4, "¿Él?", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()) == [1, 4]

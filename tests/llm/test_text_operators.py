@@ -188,6 +188,14 @@ def test_languages(spark):
     assert [found[n].lang_pred for n in (100, 101, 102, 103)] == ["und", "und", "und", "en"]
 
 
+def test_languages_of_long_texts_are_learned(spark):
+    #: Made-up texts of common words; all German ones are longer than the stretch that is learned from.
+    rows = [(n, "the and of with from that was for " * 5, "en") for n in range(5)] + [(n, "1 " * 15_000 + "der die und mit von das war nicht " * 1_000, "de") for n in range(5, 10)]
+    rows.append((10, "und das war nicht von der", None))
+    found = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {n: "en" if n < 5 else "de" for n in range(11)}
+
+
 def test_a_word_sums_over_all_its_segmentations():
     table = pieces.PieceTable.load()
     word, n = "▁there", len("▁there")
