@@ -1,14 +1,15 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 Two small collections of hash keys are computed for each document, and every
-pair of one key from each collection forms a table key. So ``KEYS ** 2`` tables
-need only ``2 * KEYS`` keys' worth of MinHash values. Documents that share a
+pair of one key from each collection forms a table key. So ``keys ** 2`` tables
+need only ``2 * keys`` keys' worth of MinHash values. Documents that share a
 table key fall into one candidate cluster; inside a cluster the whole shingle
 sets decide.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,31 +22,48 @@ from .components import connected_components
 from .tables import written
 from .words import mix, random_numbers, shingle_sets, slices
 
-#: Keys in each of the two collections, and MinHash values in a key. Two documents
-#: with a similarity of 0.85 share a table key with probability 0.995, with 0.9 in 0.9997.
-KEYS, VALUES = 8, 4
+#: Probability that two documents just similar enough share no table key, at most.
+MISSED = 0.002
+#: Keys in each collection, unless keys of a single MinHash value need more; and MinHash values in a key, at most.
+MOST_KEYS, MOST_VALUES = 10, 4
 #: Shingles held at once for the comparison of a cluster; larger clusters are cut into blocks.
 BLOCK_SHINGLES = 1_000_000
 
 
-def _table_keys(members: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One row of KEYS ** 2 table keys for each set; ``members`` holds the sets one after another."""
-    factors = random_numbers(2 * KEYS * VALUES, seed=4)
+def banding(percent: int) -> tuple[int, int]:
+    """Keys in each collection and MinHash values in a key, for a similarity of ``percent`` / 100.
+
+    A pair with similarity s misses all keys of a collection with probability (1 - s ** values) ** keys,
+    and shares a table key if that happens in neither. More values in a key mean fewer needless candidates.
+    """
+    for values in range(MOST_VALUES, 0, -1):
+        differ = 1 - min(percent / 100, 0.999) ** values
+        keys = math.ceil(math.log(1 - math.sqrt(1 - MISSED)) / math.log(differ))
+        if keys <= MOST_KEYS:
+            break
+    return keys, values
+
+
+def _table_keys(members: np.ndarray, starts: np.ndarray, n_keys: int, n_values: int) -> np.ndarray:
+    """One row of n_keys ** 2 table keys for each set; ``members`` holds the sets one after another."""
+    factors = random_numbers(2 * n_keys * n_values, seed=4)
     halves = []
-    for k in range(2 * KEYS):
+    for k in range(2 * n_keys):
         half = np.full(len(starts), k, dtype=np.uint64)
-        for factor in factors[k * VALUES:(k + 1) * VALUES]:
+        for factor in factors[k * n_values:(k + 1) * n_values]:
             half = mix(half + np.minimum.reduceat(members * factor, starts))
         halves.append(half)
-    left, right = np.stack(halves[:KEYS], axis=1), np.stack(halves[KEYS:], axis=1)
-    return mix(left[:, :, None] * np.uint64(3) + right[:, None, :]).reshape(len(starts), KEYS ** 2)
+    left, right = np.stack(halves[:n_keys], axis=1), np.stack(halves[n_keys:], axis=1)
+    return mix(left[:, :, None] * np.uint64(3) + right[:, None, :]).reshape(len(starts), n_keys ** 2)
 
 
-def signatures(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
+def signatures(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, set_a, set_b, table_keys) for each document.
 
     set_a and set_b are 128 bits that equal sets share; an empty set has no table keys.
     """
+    n_keys, n_values = banding(percent)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -59,8 +77,8 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> Dat
                     members = np.concatenate(sets)
                     starts = np.cumsum(sizes[full]) - sizes[full]
                     a[full], b[full] = np.add.reduceat(members, starts), np.add.reduceat(mix(members), starts)
-                    keys = _table_keys(members, starts).ravel()
-                    ends[1:] = np.cumsum(np.where(sizes > 0, KEYS ** 2, 0))
+                    keys = _table_keys(members, starts, n_keys, n_values).ravel()
+                    ends[1:] = np.cumsum(np.where(sizes > 0, n_keys ** 2, 0))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(sizes), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64)))],
@@ -151,7 +169,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows that repeat an id are returned once each; they should repeat the text too.
     """
     docs = docs.where(F.col(id_col).isNotNull())
-    signed = written(signatures(docs, id_col, text_col, shingle), "signatures")
+    signed = written(signatures(docs, id_col, text_col, shingle, percent), "signatures")
     same_set = ["set_a", "set_b", "n_shingles"]
     sets = written(signed.where("n_shingles > 0").groupBy(*same_set)
                    .agg(F.min("doc_id").alias("doc_id"), F.first("table_keys").alias("table_keys")), "sets")

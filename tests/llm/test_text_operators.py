@@ -51,6 +51,13 @@ def test_near_duplicates(docs, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == jaccard_components(size, percent)
 
 
+def test_lone_pairs_at_the_threshold_are_found(spark):
+    #: Made-up words; 32 of the 40 runs of five words are shared, a similarity of exactly 0.8.
+    rows = [(2 * n + side, " ".join([f"w{n}x{i}" for i in range(36)] + [f"end{n}x{side}x{i}" for i in range(4)])) for n in range(1000) for side in (0, 1)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=5, percent=80)
+    assert found.where("NOT kept").count() >= 995
+
+
 def test_blocks_of_a_large_cluster_join_up(docs, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 20)
     found = near_dedup.near_duplicates(docs, shingle=3, percent=85).collect()
