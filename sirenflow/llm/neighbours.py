@@ -1,9 +1,9 @@
-"""Approximate nearest neighbours by cosine in balanced posting lists.
+"""Approximate nearest neighbours by cosine in posting lists.
 
 Centroids fitted on a bounded sample divide the vectors into posting lists; a vector near
 a boundary goes to several. Centroids are found through a graph that links each one to
 those close to it. A query reads the lists whose centroids are not much farther than its
-nearest one. Lists that hold too many vectors or queries are dealt to several tasks.
+nearest one, and further ones until they hold enough vectors. Lists that hold too many vectors or queries are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -88,7 +88,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     """(query_id, rank, vec_id, score): the k nearest found for each row where ``is_query`` holds.
 
     ``is_query`` is a condition on the column vec_id. Score is the cosine of the original vectors in double
-    precision; ties go to the smaller vec_id, and a query never finds its own id. All
+    precision; ties go to the smaller vec_id, and a query never finds its own id. It gets
+    fewer than k rows only if there are fewer other vectors. All
     vectors must have the same length; null, zero and non-finite ones take no part.
     """
     points = usable(vectors, id_col, vector_col)
@@ -98,19 +99,36 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     lists = max(1, min(points.count(), SAMPLE) // LIST_SIZE)
     graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph(np.array(sample), lists))
 
-    def to_lists(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def searched(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
         for frame in frames:
             for start in range(0, len(frame), 1_000):
-                part = frame.iloc[start:start + 1_000].reset_index(drop=True)
-                found, far = graph.value.search(unit(np.stack(part["vector"])))
-                limit = np.where(part["is_query"], READ_RATIO, COPY_RATIO)[:, None] * far[:, :1]
-                chosen = far <= limit + 1e-12
-                chosen[~part["is_query"].to_numpy(), COPIES:] = False
-                row, place = np.nonzero(chosen)
-                yield part.iloc[row].assign(list=found[row, place])
-
-    both = points.withColumn("is_query", F.lit(False)).unionByName(points.where(is_query).withColumn("is_query", F.lit(True)))
-    listed = written(both.mapInPandas(to_lists, "vec_id long, vector array<double>, is_query boolean, list int"), "posting-lists")
+                part = frame.iloc[start:start + 1_000]
+                yield part, *graph.value.search(unit(np.stack(part["vector"])))
+
+    def to_lists(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part, found, far in searched(frames):
+            row, place = np.nonzero(far[:, :COPIES] <= COPY_RATIO * far[:, :1] + 1e-12)
+            yield part.iloc[row].assign(is_query=False, list=found[row, place], is_first=place == 0)
+
+    columns = "vec_id long, vector array<double>, is_query boolean, list int, is_first boolean"
+    members = written(points.mapInPandas(to_lists, columns), "posting-lists")
+    # Each vector counts in its first list only, so several lists together hold at least the sum of their sizes.
+    sizes = np.zeros(lists, dtype=np.int64)
+    for row in members.where("is_first").groupBy("list").agg(F.count_distinct("vec_id").alias("n")).collect():
+        sizes[row["list"]] = row["n"]
+
+    def to_read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part, found, far in searched(frames):
+            held = np.cumsum(sizes[found], axis=1)
+            chosen = np.zeros((len(part), lists), dtype=bool)
+            # The query's own vector is among those held, so k others need more than k.
+            row, place = np.nonzero((far <= READ_RATIO * far[:, :1] + 1e-12) | (held - sizes[found] <= k))
+            chosen[row, found[row, place]] = True
+            chosen[held[:, -1] <= k] = True
+            row, read = np.nonzero(chosen)
+            yield part.iloc[row].assign(is_query=True, list=read, is_first=False)
+
+    listed = members.unionByName(written(points.where(is_query).mapInPandas(to_read, columns), "lists-to-read"))
     parts = listed.groupBy(F.col("list").alias("of_list")).agg(
         *[F.greatest(F.lit(1), F.ceil(F.count_if(condition) / TASK_SIZE)).cast("int").alias(name)
           for condition, name in ((~F.col("is_query"), "point_parts"), (F.col("is_query"), "query_parts"))])

@@ -175,6 +175,17 @@ def test_neighbours_against_brute_force(spark):
     assert list(found[found.query_id == 200].sort_values("rank").vec_id) == [201, 202, 203, 204, 205]
 
 
+def test_outliers_have_neighbours_too(spark):
+    #: Made-up vectors: one dense group, and opposite directions of one to three vectors that become centroids of their own.
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=(3000, 24)) * 0.05 + np.eye(24)[0]
+    for n in range(0, 3000, 20):
+        vectors[n:n + 1 + n % 3] = np.eye(24)[1 + n // 20 % 23] * (1 if n % 40 else -1)
+    rows = [(n, v.tolist()) for n, v in enumerate(vectors)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=20)
+    assert {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()} == {n: 20 for n in range(0, 3000, 20)}
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(docs):
     from sentencepiece import SentencePieceProcessor
 
