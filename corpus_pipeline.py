@@ -15,17 +15,33 @@ from sirenflow.llm.queries import SOURCE_WEIGHTS
 from sirenflow.llm.tables import written
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Give rows without an id, and all but one of different texts that share an id, an id made from the text.
+
+    New ids are above 2 ** 62, so that of equal texts the one with a given id stays.
+    """
+    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", own))
+    text_hash = F.xxhash64("text")
+    shared = written(named.groupBy(F.col("doc_id").alias("shared_id")).agg(F.min(text_hash).alias("first_hash"), F.max(text_hash).alias("last_hash"))
+                     .where("first_hash <> last_hash"), "shared-ids")
+    keeps = F.col("first_hash").isNull() | (F.col("first_hash") == text_hash)
+    return (named.join(shared, F.col("doc_id") == F.col("shared_id"), "left")
+            .withColumn("doc_id", F.when(keeps, F.col("doc_id")).otherwise(own)).select(docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language: those without text or without any letter.
 
     If no document is labelled, no language can be told, and all documents with a letter stay.
+    The later stages tell documents apart by id, so each text gets one of its own here.
     """
-    judged = language.identify_languages(docs, F.lit(True))
+    judged = language.identify_languages(with_own_ids(docs), F.lit(True))
     return judged.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of those with equal texts; repeated rows and rows without an id go."""
+    """Keep the document with the smallest id of those with equal texts; repeated rows go."""
     kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 

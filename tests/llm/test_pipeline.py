@@ -25,3 +25,14 @@ def test_stages_keep_clean_documents(spark, tmp_path):
 def test_unlabelled_documents_stay(spark, tmp_path):
     docs = spark.createDataFrame([(1, SENTENCE, None), (2, "12 34", None), (3, None, None), (4, "¿Él?", None)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()) == [1, 4]
+
+
+def test_texts_without_an_id_of_their_own_stay(spark, tmp_path):
+    texts = [f"{SENTENCE} number{n} word{n} " for n in range(5)]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (2, texts[4]), (None, texts[4]), (1, texts[0])]
+    docs = spark.createDataFrame([(n, text, "en") for n, text in rows], "doc_id long, text string, lang string")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_exact_copies):
+        docs = stage(spark, docs, str(tmp_path))
+    found = docs.collect()
+    assert sorted(r.text for r in found) == texts and len({r.doc_id for r in found}) == 5
+    assert {1, 2} < {r.doc_id for r in found} and [r.doc_id for r in found if r.text == texts[4]] == [2]
