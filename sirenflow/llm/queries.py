@@ -6,11 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_path
-from . import exact_dedup, language, mixing, near_dedup, neighbours, ngram_scores, pieces, placement, token_store, url_filter
+from . import exact_dedup, filter_audit, language, mixing, near_dedup, neighbours, ngram_scores, pieces, placement, quality, token_store, url_filter
+from .tables import written
+from .text_counts import text_counts
 
 #: Weights of the sources in the training mix, taken in turn.
 SOURCE_WEIGHTS = [3, 1, 2]
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
+#: When a document fails each filter: too short, repetitive, shouting, with symbols of code or markup, a copy of an earlier one.
+DOCUMENT_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_code_points",
+    "D": "n_symbols > 0",
+    "E": "is_copy",
+}
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
 
 
@@ -78,3 +88,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 3) == 1
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     return language.identify_languages(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source in every order, and the good and toxic documents among that."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select("doc_id", "source", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("content"))
+    counted = filter_audit.with_earlier_copy(written(text_counts(docs), "text-counts"))
+    labels = _table(spark, folder, "labels").groupBy(F.col("doc_id").alias("labelled_id")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    labelled = counted.join(labels, F.col("doc_id") == F.col("labelled_id"), "left")
+    return filter_audit.audit_filters(labelled, F.col("source"), {name: F.expr(fails) for name, fails in DOCUMENT_FILTERS.items()},
+                                      {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document, learned from two thirds of the labelled ones."""
+    held_out = fold("doc_id", 3) == 1
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return quality.score_quality(_table(spark, folder, "documents"), labels).select("doc_id", held_out.alias("held_out"), "score", "predicted")
