@@ -1,11 +1,14 @@
-"""Jobs over exported files and several sources: CSV backfill and schema normalisation."""
+"""Jobs over exported files and several sources: CSV backfill, table dumps and schema normalisation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.wkb import point_from_ewkb
+from ..sources.dumps import rows_from_dump
 from ..sources.files import incidents_from_lines
+from ..sources.schemas import SERVED_HOSPITALS
 from ..sources.tables import read_table
 from .incidents import parse_incidents
 
@@ -17,6 +20,15 @@ def incident_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return incidents_from_lines(read_table(spark, folder, "incident_csv"))
 
 
+def served_hospitals(spark: SparkSession, folder: str) -> DataFrame:
+    """The hospital table that dispatch is served from, read from its text dump, with the coordinates of its stored points.
+
+    Every line gives a row, repeated ones too. Points may differ from latitude and longitude; neither is corrected.
+    """
+    rows = rows_from_dump(read_table(spark, folder, "hospital_dump"), SERVED_HOSPITALS).withColumn("point", point_from_ewkb(F.col("geom")))
+    return rows.withColumns({"geom_lon": F.col("point.x"), "geom_lat": F.col("point.y")}).drop("geom", "point")
+
+
 def normalize(sources: dict[str, tuple[DataFrame, dict[str, str]]], columns: list[str] | None = None) -> DataFrame:
     """Map several sources onto one schema.
 

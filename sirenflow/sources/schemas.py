@@ -33,6 +33,10 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.IntegerType()),
         T.StructField("line", T.StringType()),
     ]),
+    "hospital_dump": T.StructType([
+        T.StructField("line_id", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]),
     "incident_csv": T.StructType([
         T.StructField("line_id", T.LongType()),
         T.StructField("file_name", T.StringType()),
@@ -166,3 +170,15 @@ INCIDENT_CSV = T.StructType([
     T.StructField("Start_Lng", T.DoubleType()),
     T.StructField("Description", T.StringType()),
 ])
+
+#: Columns of the served hospital table, in the order of its dump; geom is a point in hexadecimal EWKB.
+SERVED_HOSPITALS = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("beds", T.DoubleType()),
+    T.StructField("icu_beds", T.DoubleType()),
+    T.StructField("geom", T.StringType()),
+])
