@@ -46,11 +46,10 @@ def parse_messages(raw: DataFrame, value: str = "value", broker_time: str = "bro
         wire = INCIDENT_WIRE[name].dataType.simpleString()
         return F.when(alone & kind.rlike(JSON_KINDS[wire]), F.try_variant_get("_json", f"$[0].{name}", wire))
 
-    return parsed.select(
-        *keep,
-        *[(parse_utc_text(field(name)) if name == "Start_Time" else field(name)).alias(name) for name in INCIDENT_FIELDS],
-        F.col(broker_time).alias("kafka_timestamp"),
-    )
+    fields = [(parse_utc_text(field(name)) if name == "Start_Time" else field(name)).alias(name) for name in INCIDENT_FIELDS]
+    # Filters can't cross a generator. Otherwise Spark would copy the parsing into each condition on a field.
+    return (parsed.select(*keep, F.col(broker_time).alias("kafka_timestamp"), F.inline_outer(F.array(F.struct(*fields))))
+            .select(*keep, *INCIDENT_FIELDS, "kafka_timestamp"))
 
 
 def parse_incidents(spark: SparkSession, folder: str) -> DataFrame:

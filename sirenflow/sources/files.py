@@ -26,6 +26,12 @@ def child_paths(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().toString()) for status in fs.listStatus(hpath))
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

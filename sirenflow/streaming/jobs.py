@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..functions.geo import coords_valid
 from ..functions.timeutil import epoch_seconds, utc_date
 from ..plans import dispatch as dsp
 from ..plans import facilities as fac
-from ..plans.ambulances import latest_positions
+from ..plans.ambulances import POSITION_COLUMNS
 from ..plans.incidents import PARSED_COLUMNS, parse_messages
 from ..session import new_path
 from ..sources.files import child_paths, path_exists
 from ..sources.schemas import DISPATCH_COLUMNS
 from ..sources.streams import write_kafka
 from ..sources.tables import read_table, stream_table
+from .latest import LatestRows
 
 
 def _drain(query) -> None:
@@ -101,23 +108,35 @@ def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
                                                       "landed_date")
 
 
+def _marks(spark: SparkSession, target: str, runs: list[str]) -> DataFrame | None:
+    """The highest offset loaded of each topic partition, or None before the first run.
+
+    Read from the marks stored last. Only a run that was stopped before it stored its own is read itself.
+    """
+    stored = [p for p in child_paths(spark, f"{target}/marks") if path_exists(spark, f"{p}/_SUCCESS")][-1:]
+    later = [p for p in runs if not stored or p.rpartition("/")[2] > stored[0].rpartition("/")[2]]
+    found = [spark.read.parquet(p) for p in stored] + [spark.read.parquet(p).select("topic_partition", F.col("msg_offset").alias("mark")) for p in later]
+    return reduce(DataFrame.unionByName, found).groupBy("topic_partition").agg(F.max("mark").alias("mark")) if found else None
+
+
 def ingest_increment(spark: SparkSession, source: DataFrame, target: str) -> int:
     """Append the distinct source messages above each partition's high-water mark.
 
-    Each run writes one new folder under ``<target>/rows``. The marks are the highest
-    offsets of the runs written whole, so a run that stops midway adds nothing and
-    is simply repeated. Returns the number of rows added.
+    Each run writes one new folder under ``<target>/rows`` and then the raised marks under
+    ``<target>/marks``, so the next one needn't read what is loaded. A run that stops while
+    writing rows adds nothing and is simply repeated. Returns the number of rows added.
     """
     runs = child_paths(spark, f"{target}/rows")
-    done = [p for p in runs if path_exists(spark, f"{p}/_SUCCESS")]
-    if done:
-        marks = spark.read.parquet(*done).groupBy("topic_partition").agg(F.max("msg_offset").alias("mark"))
+    whole = [p for p in runs if path_exists(spark, f"{p}/_SUCCESS")]
+    marks = _marks(spark, target, whole)
+    if marks is not None:
         source = (source.join(F.broadcast(marks), "topic_partition", "left")  # one row per topic partition
                   .where(F.col("mark").isNull() | (F.col("msg_offset") > F.col("mark"))))
     new = source.dropDuplicates(["topic_partition", "msg_offset"]).select("topic_partition", "msg_offset", "broker_time", "value")
-    run = f"{target}/rows/run={len(runs):010d}"
-    new.write.parquet(run)
-    return spark.read.schema(new.schema).parquet(run).count()
+    name = f"run={len(runs):010d}"
+    new.write.parquet(f"{target}/rows/{name}")
+    _marks(spark, target, [*whole, f"{target}/rows/{name}"]).write.parquet(f"{target}/marks/{name}")
+    return spark.read.schema(new.schema).parquet(f"{target}/rows/{name}").count()
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,104 +150,114 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upserts
 
-def _version_path(table: str, batch_id: int) -> str:
-    return f"{table}/v{batch_id:010d}"
-
-
-def _version(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """The table as micro-batch ``batch_id`` left it; a replayed batch finds the same state as its first run."""
-    path = _version_path(table, batch_id)
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version that was written whole. A job stopped while writing leaves the one before it in force."""
-    done = [p for p in child_paths(spark, table) if path_exists(spark, f"{p}/_SUCCESS")]
-    return spark.read.parquet(max(done))
-
-
-def _merge_latest(existing: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
-    if existing is None:
-        return updates
-    return existing.join(updates.select(key), key, "left_anti").unionByName(updates)
+def start_latest_rows(stream: DataFrame, table: LatestRows, checkpoint: str, available_now: bool = False):
+    """Keep ``table`` up to date with the latest row per key of a stream; each micro-batch writes only its own keys."""
+    writer = stream.writeStream.foreachBatch(table.add).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
-def start_upsert(agg: DataFrame, key: str, table: str, checkpoint: str, keep: str | None = None,
-                 available_now: bool = False):
-    """Stream an update-mode aggregate into a table keyed on ``key`` (one version folder per batch).
+def capacity_table(spark: SparkSession, path: str) -> LatestRows:
+    """ICU change events, the last one of each facility. Deletions stay as rows, so an older update that arrives late can't undo them."""
+    return LatestRows(spark, path, "facility_id", ["lsn"])
 
-    ``keep`` names a boolean column: rows where it is false are deleted from
-    the table instead of upserted.
-    """
-    spark = agg.sparkSession
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = _merge_latest(_version(spark, table, batch_id - 1), batch, key)
-        if keep is not None:
-            merged = merged.where(F.col(keep))
-        merged.write.mode("overwrite").parquet(_version_path(table, batch_id))
-
-    writer = agg.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def current_capacity(table: LatestRows) -> DataFrame:
+    """The facilities that exist now, with their beds."""
+    return table.read().where("op <> 'd'").select("facility_id", "icu_beds_total", "icu_beds_available", F.col("lsn").alias("as_of_lsn"), "commit_time")
 
 
 def live_capacity_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Current ICU capacity maintained by a streaming upsert over the change events."""
+    """Current ICU capacity, kept up to date by a stream of change events."""
     root = new_path(spark, "capacity")
-    ev = stream_table(spark, folder, "icu_changes")
-    latest = ev.groupBy("facility_id").agg(
-        F.max_by(F.struct("op", "icu_beds_total", "icu_beds_available", "lsn", "commit_time"), F.col("lsn")).alias("e"))
-    rows = latest.select("facility_id", F.col("e.icu_beds_total").alias("icu_beds_total"),
-                         F.col("e.icu_beds_available").alias("icu_beds_available"),
-                         F.col("e.lsn").alias("as_of_lsn"), F.col("e.commit_time").alias("commit_time"),
-                         (F.col("e.op") != "d").alias("_keep"))
-    _drain(start_upsert(rows, "facility_id", f"{root}/table", f"{root}/checkpoint", keep="_keep", available_now=True))
-    return latest_version(spark, f"{root}/table").drop("_keep")
+    table = capacity_table(spark, f"{root}/table")
+    _drain(start_latest_rows(stream_table(spark, folder, "icu_changes"), table, f"{root}/checkpoint", available_now=True))
+    return current_capacity(table)
+
+
+def positions_table(spark: SparkSession, path: str) -> LatestRows:
+    """The latest position of each ambulance unit; a fix that arrives late never replaces a newer one."""
+    return LatestRows(spark, path, "unit_id", ["fix_time", "fix_id"])
 
 
 def latest_position_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest valid position per unit maintained by a streaming upsert over the fixes."""
+    """Latest valid position of each unit, kept up to date by a stream of fixes."""
     root = new_path(spark, "positions")
-    fixes = stream_table(spark, folder, "ambulance_fixes")
-    _drain(start_upsert(latest_positions(fixes), "unit_id", f"{root}/table", f"{root}/checkpoint", available_now=True))
-    return latest_version(spark, f"{root}/table")
+    fixes = stream_table(spark, folder, "ambulance_fixes").where(coords_valid(F.col("lat"), F.col("lon"))).select(*POSITION_COLUMNS)
+    table = positions_table(spark, f"{root}/table")
+    _drain(start_latest_rows(fixes, table, f"{root}/checkpoint", available_now=True))
+    return table.read()
 
 
 # ---------------------------------------------------------------- dedupe on the stream
 
 DEDUPE_WINDOW_S = 3600
-#: How far a topic partition may lag behind the newest message and still be compared with what was seen then.
-SEEN_KEPT_S = 7 * 86_400
+#: Into how many shares the state of repeated IDs is split: the most tasks that can work on it.
+SHARED_STATES = 512
 
 
-def start_incident_dedupe(stream: DataFrame, out_path: str, checkpoint: str, window_s: int = DEDUPE_WINDOW_S,
-                          available_now: bool = False):
-    """Drop messages whose ID was seen at most ``window_s`` earlier; no new message is ever dropped for being late.
+def drop_repeats(messages: DataFrame, window_s: int = DEDUPE_WINDOW_S) -> DataFrame:
+    """Raw messages of a stream (with ``ID``) without those whose ID was seen at most ``window_s`` earlier.
 
-    The times at which IDs were seen are kept next to the checkpoint, one version per
-    micro-batch, and expire after SEEN_KEPT_S plus the window.
+    ``broker_time`` carries the watermark. For each ID the state holds the spans of time in which its messages
+    are repeats, until the watermark has passed them. IDs share state by hash, as calling Python for
+    each one takes far longer than the work itself. The messages that a micro-batch has for one of
+    these shares are held in memory together.
     """
-    spark = stream.sparkSession
-    parsed = parse_messages(stream).where(F.col("ID").isNotNull())
-    seen_table, order = f"{checkpoint.rstrip('/')}-seen", ["kafka_timestamp", "topic_partition", "msg_offset"]
+    columns = ["at", "topic_partition", "msg_offset", "ID", "value"]
+
+    def keep_new(key: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentWatermarkMs()
+        seen: dict[str, list[tuple[int, int]]] = {}
+        for name, start, end in zip(*state.get) if state.exists else ():
+            if end >= now * 1000:
+                seen.setdefault(name, []).append((start, end))
+        new = []
+        if not state.hasTimedOut:
+            for row in sorted((row for part in parts for row in zip(*(part[c].tolist() for c in columns))), key=lambda row: row[:3]):
+                at, spans = row[0], seen.setdefault(row[3], [])
+                if not any(start <= at <= end for start, end in spans):
+                    new.append(row)
+                # Spans that meet become one.
+                met = [span for span in spans if span[0] <= at + window_s * 1_000_000 and at <= span[1]]
+                seen[row[3]] = [span for span in spans if span not in met] + [(min([at, *(s for s, _ in met)]), max([at + window_s * 1_000_000, *(e for _, e in met)]))]
+        rows = [(name, start, end) for name, spans in seen.items() for start, end in spans]
+        if rows:
+            state.update(tuple(map(list, zip(*rows))))
+            state.setTimeoutTimestamp(max(min(end for _, _, end in rows) // 1000, now) + 1)
+        elif state.exists:
+            state.remove()
+        if new:
+            yield pd.DataFrame(new, columns=columns).drop(columns="ID")
+
+    shared = messages.withColumns({"at": F.unix_micros("broker_time"), "share": F.pmod(F.xxhash64("ID"), F.lit(SHARED_STATES))})
+    kept = (shared.groupBy("share")
+            .applyInPandasWithState(keep_new, "at long, topic_partition int, msg_offset long, value binary", "ids array<string>, starts array<long>, ends array<long>",
+                                    "append", GroupStateTimeout.EventTimeTimeout))
+    return kept.select("topic_partition", "msg_offset", F.timestamp_micros("at").alias("broker_time"), "value")
+
+
+def slowest_first(streams: list[DataFrame], time: str, delay: str = "0 seconds") -> DataFrame:
+    """Several streams as one, whose watermark follows the one that is furthest behind.
+
+    With one stream per topic partition, a partition that lags by hours loses no message.
+    """
+    return reduce(DataFrame.unionByName, [stream.withWatermark(time, delay) for stream in streams])
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["ID", *order]).withColumn("new", F.lit(True))
-        seen = _version(spark, seen_table, batch_id - 1)
-        if seen is not None:
-            rows = rows.unionByName(seen.withColumn("new", F.lit(False)), allowMissingColumns=True)
-        before = F.lag("kafka_timestamp").over(Window.partitionBy("ID").orderBy(*order, "new"))
-        first = before.isNull() | (epoch_seconds(F.col("kafka_timestamp")) - epoch_seconds(before) > window_s)
-        rows = rows.withColumn("first", first).persist()
-        rows.where("new AND first").select(*batch.columns).write.mode("overwrite").parquet(_batch_path(out_path, batch_id))
-        newest = F.broadcast(rows.agg(F.max("kafka_timestamp").alias("newest")))
-        kept = F.col("kafka_timestamp") >= F.col("newest") - F.make_dt_interval(secs=F.lit(window_s + SEEN_KEPT_S))
-        (rows.crossJoin(newest).where(kept).select("ID", *order).distinct()
-         .write.mode("overwrite").parquet(_version_path(seen_table, batch_id)))
-        rows.unpersist()
 
-    writer = parsed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+def start_incident_dedupe(streams: list[DataFrame], out_path: str, checkpoint: str, window_s: int = DEDUPE_WINDOW_S,
+                          available_now: bool = False):
+    """Parsed incident messages without those whose ID was seen at most ``window_s`` earlier.
+
+    ``streams`` are raw messages, best one stream per topic partition: a message counts as late, and is
+    lost, only if it is older than what every stream has reached.
+    """
+    def with_id(stream: DataFrame) -> DataFrame:
+        return parse_messages(stream, keep=["topic_partition", "msg_offset", "value"]).select(
+            "ID", "topic_partition", "msg_offset", F.col("kafka_timestamp").alias("broker_time"), "value").where("ID IS NOT NULL")
+
+    kept = parse_messages(drop_repeats(slowest_first([with_id(stream) for stream in streams], "broker_time"), window_s))
+    writer = kept.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -237,23 +266,15 @@ def incident_dedupe_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Incident messages with repeats within one hour dropped, computed on the stream."""
     root = new_path(spark, "dedupe")
     stream = stream_table(spark, folder, "incident_feed")
-    _drain(start_incident_dedupe(stream, f"{root}/out", f"{root}/checkpoint", available_now=True))
+    _drain(start_incident_dedupe([stream], f"{root}/out", f"{root}/checkpoint", available_now=True))
     return spark.read.parquet(f"{root}/out").select(*PARSED_COLUMNS)
 
 
 # ---------------------------------------------------------------- dispatch history
 
-def merge_history(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Keep per incident the record with the greatest (kafka_timestamp, topic_partition, msg_offset).
-
-    Idempotent: merging the same batch again changes nothing.
-    """
-    rows = batch.where(F.col("incident_id").isNotNull())
-    allrows = rows if existing is None else existing.unionByName(rows)
-    order = F.struct("kafka_timestamp", "topic_partition", "msg_offset")
-    cols = [c for c in allrows.columns if c != "incident_id"]
-    return (allrows.groupBy("incident_id").agg(F.max_by(F.struct(*cols), order).alias("r"))
-            .select("incident_id", "r.*"))
+def history_table(spark: SparkSession, path: str) -> LatestRows:
+    """The last dispatch record of each incident."""
+    return LatestRows(spark, path, "incident_id", ["kafka_timestamp", "topic_partition", "msg_offset"])
 
 
 HISTORY_COLUMNS = ["incident_id", "severity", "incident_start_time", "kafka_timestamp", "target_hospital_name",
@@ -261,7 +282,7 @@ HISTORY_COLUMNS = ["incident_id", "severity", "incident_start_time", "kafka_time
                    "travel_distance_meters"]
 
 
-def start_history_upsert(stream: DataFrame, facility_table: str, store, table: str, checkpoint: str,
+def start_history_upsert(stream: DataFrame, facility_table: str, store, table: LatestRows, checkpoint: str,
                          available_now: bool = False):
     """Merge each micro-batch's dispatch records into the history table, keyed on incident_id."""
     spark = stream.sparkSession
@@ -274,7 +295,7 @@ def start_history_upsert(stream: DataFrame, facility_table: str, store, table: s
         recs = dsp.records(dsp.dispatch(batch, facilities, store,
                                         broadcast_facilities=dsp._facilities_size_ok(facilities)),
                            extra=["topic_partition", "msg_offset"])
-        merge_history(_version(spark, table, batch_id - 1), recs).write.mode("overwrite").parquet(_version_path(table, batch_id))
+        table.add(recs, batch_id)
 
     writer = parsed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -287,9 +308,9 @@ def dispatch_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     fac.facility_preparation(spark, folder).write.parquet(f"{root}/facilities")
     store = dsp.routing_store(spark, folder)
     stream = stream_table(spark, folder, "incident_feed")
-    _drain(start_history_upsert(stream, f"{root}/facilities", store, f"{root}/table", f"{root}/checkpoint",
-                                available_now=True))
-    return latest_version(spark, f"{root}/table").select(*HISTORY_COLUMNS)
+    table = history_table(spark, f"{root}/table")
+    _drain(start_history_upsert(stream, f"{root}/facilities", store, table, f"{root}/checkpoint", available_now=True))
+    return table.read().select(*HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- windowed aggregates on the stream
@@ -319,13 +340,16 @@ def start_incident_window_counts(stream: DataFrame, out_path: str, checkpoint: s
     return writer.start()
 
 
-def start_response_time_kpis(dispatches: DataFrame, out_path: str, checkpoint: str, available_now: bool = False):
-    """Hourly dispatch KPIs over a stream of dispatch records, emitted after the watermark passes the hour."""
+def start_response_time_kpis(dispatches: list[DataFrame], out_path: str, checkpoint: str, available_now: bool = False):
+    """Hourly dispatch KPIs over streams of dispatch records, emitted once no stream can add to the hour.
+
+    With one stream per topic partition, the slowest partition closes the hour, so one that lags loses nothing.
+    """
     d = F.col("travel_duration_seconds")
     matched = d.isNotNull()
     routable = matched & (d != -1.0)
-    first = (dispatches.where(F.col("incident_id").isNotNull())
-             .withWatermark("kafka_timestamp", "1 hour").dropDuplicatesWithinWatermark(["incident_id"]))
+    first = (slowest_first([records.where(F.col("incident_id").isNotNull()) for records in dispatches], "kafka_timestamp", "1 hour")
+             .dropDuplicatesWithinWatermark(["incident_id"]))
     kpis = (first.groupBy(F.window("kafka_timestamp", "1 hour"))
             .agg(F.count(F.lit(1)).alias("incidents"), F.count_if(matched).alias("matched"),
                  F.count_if(matched & (d == -1.0)).alias("unroutable"),
@@ -341,18 +365,21 @@ def start_response_time_kpis(dispatches: DataFrame, out_path: str, checkpoint: s
 
 def start_resolution_join(incidents: DataFrame, closures: DataFrame, out_path: str, checkpoint: str,
                           available_now: bool = False):
-    """Join incident and closure streams within a day of the start (a stream-stream left outer join).
+    """The first closure of each incident within a day of its start, from a stream of each; NULLs where there is none.
 
-    Both sides carry watermarks, so join state is dropped a day after each
-    incident starts; incidents without a closure are emitted with NULLs once
-    the day has passed.
+    Incidents may be reported up to a day late, so both watermarks stay 25 hours behind the newest row. An incident
+    comes out once they are a day past its start. The slower stream counts: a start time stamped
+    ahead doesn't close earlier incidents, as closures follow the clock.
     """
-    inc = (incidents.where(F.col("ID").isNotNull() & F.col("Start_Time").isNotNull())
-           .withWatermark("Start_Time", "1 hour").dropDuplicatesWithinWatermark(["ID"]))
-    c = closures.select(F.col("incident_id").alias("_cid"), "closed_at", "disposition").withWatermark("closed_at", "1 hour")
-    cond = F.expr("_cid = ID AND closed_at >= Start_Time AND closed_at <= Start_Time + INTERVAL 24 HOURS")
-    joined = inc.join(c, cond, "leftOuter").select("ID", "Start_Time", "closed_at", "disposition")
-    writer = (joined.writeStream.format("parquet").outputMode("append").option("path", out_path)
+    inc = (incidents.where(F.col("ID").isNotNull() & F.col("Start_Time").isNotNull()).select("ID", "Start_Time")
+           .withWatermark("Start_Time", LATE_AFTER).dropDuplicatesWithinWatermark(["ID"]))
+    c = closures.select(F.col("incident_id").alias("closed_id"), "closed_at", "disposition").withWatermark("closed_at", LATE_AFTER)
+    within_a_day = F.expr("closed_id = ID AND closed_at >= Start_Time AND closed_at <= Start_Time + INTERVAL 24 HOURS")
+    closure = F.struct("closed_at", F.col("disposition").isNull().alias("unknown"), "disposition")
+    first = (inc.join(c, within_a_day, "leftOuter").groupBy("ID", "Start_Time")
+             .agg(F.min(F.when(F.col("closed_at").isNotNull(), closure)).alias("first"))
+             .select("ID", "Start_Time", "first.closed_at", "first.disposition"))
+    writer = (first.writeStream.format("parquet").outputMode("append").option("path", out_path)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

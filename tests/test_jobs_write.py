@@ -71,13 +71,17 @@ def test_history_merge_closes_intervals(spark, sf001):
     assert key(merged) == key(full)
 
 
-def test_dispatch_history_merge_is_idempotent(spark, sf001):
-    recs = dispatch.dispatch_records(spark, sf001)
-    once = jobs.merge_history(None, recs)
-    twice = jobs.merge_history(once, recs)
+def test_dispatch_history_merge_is_idempotent(spark, sf001, tmp_out):
+    recs = dispatch.dispatch_records(spark, sf001).persist()
+    table = jobs.history_table(spark, f"{tmp_out}/history")
     cols = ["incident_id", "kafka_timestamp", "topic_partition", "msg_offset"]
-    assert sorted(tuple(r) for r in once.select(*cols).collect()) == sorted(tuple(r) for r in twice.select(*cols).collect())
-    assert once.count() == recs.where("incident_id IS NOT NULL").select("incident_id").distinct().count()
+    rows = lambda: sorted(tuple(r) for r in table.read().select(*cols).collect())
+    table.add(recs, 0)
+    once = rows()
+    table.add(recs, 0)
+    table.add(recs, 1)
+    assert once == rows()
+    assert len(once) == recs.where("incident_id IS NOT NULL").select("incident_id").distinct().count()
 
 
 def test_incremental_ingest_adds_each_message_once(spark, sf001, tmp_out):

@@ -1,6 +1,6 @@
 """Physical plans: the dispatch path stays in the JVM, joins are equi-joins, scans are pruned."""
 
-from sirenflow.plans import dispatch, roads
+from sirenflow.plans import dispatch, incidents, roads
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "EvalPython"]
 
@@ -31,3 +31,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
     for line in plan.splitlines():
         if "FileScan parquet" in line and "hospital_registry" in line:
             assert "status" not in line.split("ReadSchema:")[1]
+
+
+def test_each_message_is_parsed_once(spark, sf001):
+    for job in (incidents.silver_incidents, incidents.silver_dedupe):
+        assert job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1

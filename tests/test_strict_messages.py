@@ -51,11 +51,12 @@ def incident(name, start=NOON):
 
 def test_a_lagging_partition_loses_no_message(spark, tmp_path):
     hours = lambda n: NOON + dt.timedelta(hours=n)
-    parts = [feed(spark, [incident("a"), incident("b")], [hours(5), hours(5)]), feed(spark, [incident("late"), incident("a")], [hours(1), hours(5.5)]),
-             feed(spark, [incident("late"), incident("a")], [hours(1.5), hours(7)])]
-    stream = batches(spark, f"{tmp_path}/in", [p.withColumn("msg_offset", F.col("msg_offset") + 10 * n) for n, p in enumerate(parts)])
-    jobs._drain(jobs.start_incident_dedupe(stream, f"{tmp_path}/out", f"{tmp_path}/check", available_now=True))
-    assert sorted((r.ID, r.msg_offset) for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [("a", 0), ("a", 21), ("b", 1), ("late", 10)]
+    parts = {0: [([incident("a"), incident("b")], [hours(5), hours(5)]), ([incident("a")], [hours(5.5)]), ([incident("a")], [hours(7)])],
+             1: [([incident("early")], [hours(0)]), ([incident("late")], [hours(1)]), ([incident("late"), incident("a")], [hours(1.5), hours(5.2)])]}
+    streams = [batches(spark, f"{tmp_path}/{p}", [feed(spark, *part).withColumns({"topic_partition": F.lit(p), "msg_offset": F.col("msg_offset") + 10 * n}) for n, part in enumerate(some)])
+               for p, some in parts.items()]
+    jobs._drain(jobs.start_incident_dedupe(streams, f"{tmp_path}/out", f"{tmp_path}/check", available_now=True))
+    assert sorted((r.ID, r.topic_partition, r.msg_offset) for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [("a", 0, 0), ("a", 0, 20), ("b", 0, 1), ("early", 1, 0), ("late", 1, 10)]
 
 
 def test_a_report_stamped_ahead_closes_no_open_hour(spark, tmp_path):
@@ -68,13 +69,6 @@ def test_a_report_stamped_ahead_closes_no_open_hour(spark, tmp_path):
     assert [(r.s, r.incidents) for r in rows] == [(int(NOON.timestamp()), 3)]
 
 
-def test_a_stopped_write_leaves_the_version_before_it(spark, tmp_path):
-    table = f"{tmp_path}/table"
-    spark.range(3).write.parquet(jobs._version_path(table, 0))
-    (tmp_path / "table" / "v0000000001").mkdir()
-    assert jobs.latest_version(spark, table).count() == 3
-
-
 def test_ingest_repeats_a_run_that_stopped(spark, tmp_path):
     source, target = feed(spark, ["x", "y", "z"]), f"{tmp_path}/target"
     (tmp_path / "target" / "rows" / "run=0000000000").mkdir(parents=True)
@@ -82,6 +76,18 @@ def test_ingest_repeats_a_run_that_stopped(spark, tmp_path):
             jobs.ingest_increment(spark, source, target)] == [2, 1, 0]
 
 
+def test_ingest_goes_by_its_stored_marks(spark, tmp_path):
+    source, target = feed(spark, ["x", "y", "z"]), tmp_path / "target"
+    assert jobs.ingest_increment(spark, source.where("msg_offset < 2"), str(target)) == 2
+    # Rows that are loaded aren't read again: without them the marks still hold.
+    (target / "rows" / "run=0000000000").rename(tmp_path / "elsewhere")
+    (target / "rows" / "run=0000000000").mkdir()
+    assert jobs.ingest_increment(spark, source, str(target)) == 1
+    # A run that stopped between its rows and its marks counts too.
+    (target / "marks" / "run=0000000001").rename(tmp_path / "lost")
+    assert jobs.ingest_increment(spark, source, str(target)) == 0
+
+
 def test_edges_of_long_ways_have_their_own_ids(spark):
     nodes = spark.range(3000).select("id", (F.col("id") / 10000).alias("lat"), F.lit(1.0).alias("lon"))
     ways = spark.createDataFrame([(w, list(range(3000)), [("highway", "primary")]) for w in (1, 2)], "id long, node_ids array<long>, tags array<struct<k: string, v: string>>")
