@@ -111,21 +111,22 @@ def test_planes_of_several_blocks():
     assert not len(token_store.from_planes(token_store.to_planes(ids[:0])))
 
 
-@pytest.mark.parametrize("shared", [1_000_000, 3])
-def test_scores(docs, monkeypatch, shared):
+@pytest.mark.parametrize("shared, busy, gathered", [(1_000_000, 2048, 3_000_000), (3, 20, 100), (3, 1, 3_000_000)])
+def test_scores(docs, monkeypatch, shared, busy, gathered):
     monkeypatch.setattr(ngram_scores, "SHARED_WORDS", shared)
-    monkeypatch.setattr(ngram_scores, "SHARED_PAIRS", shared)
+    monkeypatch.setattr(ngram_scores, "BUSY", busy)
+    monkeypatch.setattr(ngram_scores, "GATHERED", gathered)
     found = {r.doc_id: r for r in ngram_scores.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
     tokens = [[*(t or "").encode().lower().split(), None] for t in TEXTS]
     seen = Counter(w for n, words in enumerate(tokens) if n % 4 for w in words)
     pairs = Counter(pair for n, words in enumerate(tokens) if n % 4 for pair in zip(words, words[1:]))
-    followers, total = Counter(before for before, _ in pairs), sum(seen.values())
+    total = sum(seen.values())
 
     def chance(word, before=None):
         alone = (seen[word] + 0.1) / (total + 0.1 * (len(seen) + 1))
-        if not seen[before] or before is None:
+        if before is None:
             return alone
-        return max(pairs[before, word] - 0.75, 0) / seen[before] + 0.75 * followers[before] / seen[before] * alone
+        return (pairs[before, word] + ngram_scores.ROOT_WEIGHT * alone) / (seen[before] + ngram_scores.ROOT_WEIGHT)
 
     for before in seen:
         assert math.isclose(sum(chance(w, before) for w in [*seen, "unseen"]), 1, rel_tol=1e-9)
@@ -140,7 +141,7 @@ def test_pairs_of_all_words_are_learned(spark):
     rows = [(n, f"w{n} v{n}") for n in range(3000)] * 2 + [(3000 + n, f"w{n} v{n + 1}") for n in range(2999)]
     scores = ngram_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 3000)
     gained = {r.doc_id: r.score - r.base_score for r in scores.collect()}
-    assert all((gained[n] > 2) == (n < 3000) for n in gained)
+    assert all((gained[n] > 1) == (n < 3000) for n in gained)
 
 
 def test_shards_are_even_and_stable():
