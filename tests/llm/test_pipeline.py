@@ -36,3 +36,29 @@ def test_texts_without_an_id_of_their_own_stay(spark, tmp_path):
     found = docs.collect()
     assert sorted(r.text for r in found) == texts and len({r.doc_id for r in found}) == 5
     assert {1, 2} < {r.doc_id for r in found} and [r.doc_id for r in found if r.text == texts[4]] == [2]
+
+
+def test_columns_of_any_name_keep_their_values(spark, tmp_path):
+    names = ["score", "Lang_Pred", "passes", "pass", "first_hash", "shared_id", "last_hash", "kept", "size", "taken", "column_1"]
+    rows = [(n, f"{SENTENCE} number{n} word{n * 7} thing{n * 11} place{n * 13} " * 3, "en", "web", *range(n, n + len(names))) for n in range(6)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {', '.join(f'`{c}` long' for c in names)}")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path)).persist()
+        assert docs.columns[:4 + len(names)] == ["doc_id", "text", "lang", "source", *names]
+        found = {tuple(r)[:4 + len(names)] for r in docs.collect()}
+        assert found and found <= set(rows), name
+    assert docs.count() > 6
+
+
+def test_an_empty_table_passes_all_stages(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_that_fit_several_languages_alike_go(spark, tmp_path):
+    #: Made-up texts in four languages; the last one is in a script that none of them uses.
+    texts = {"en": SENTENCE, "de": "der wagen fuhr am abend durch die stadt und hielt an der alten brücke", "fr": "la voiture est partie le soir et elle a traversé toute la ville",
+             "es": "el coche salió por la noche y cruzó toda la ciudad hasta el puente"}
+    rows = [(10 * n + i, f"{text} {i}", lang) for n, (lang, text) in enumerate(texts.items()) for i in range(10)]
+    docs = spark.createDataFrame([*rows, (90, "Ж", None), (91, SENTENCE, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {r[0] for r in rows} | {91}
