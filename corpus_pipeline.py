@@ -15,29 +15,44 @@ from sirenflow.llm.queries import SOURCE_WEIGHTS
 from sirenflow.llm.tables import written
 
 
+#: Probability that the likeliest language of a text must have; below it, the text is in none that is known. Texts of one short word reach about 0.5.
+LEAST_SCORE = 0.4
+
+
+def apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns renamed so that they can't clash with those that a stage adds, and the new name of each."""
+    names = {name: f"column_{n}" for n, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def with_own_ids(docs: DataFrame) -> DataFrame:
     """Give rows without an id, and all but one of different texts that share an id, an id made from the text.
 
     New ids are above 2 ** 62, so that of equal texts the one with a given id stays.
     """
-    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
-    named = docs.withColumn("doc_id", F.coalesce("doc_id", own))
-    text_hash = F.xxhash64("text")
-    shared = written(named.groupBy(F.col("doc_id").alias("shared_id")).agg(F.min(text_hash).alias("first_hash"), F.max(text_hash).alias("last_hash"))
+    own, names = apart(docs)
+    doc_id, text = names["doc_id"], names["text"]
+    made_id = F.xxhash64(doc_id, text).bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
+    own = own.withColumn(doc_id, F.coalesce(doc_id, made_id))
+    text_hash = F.xxhash64(text)
+    shared = written(own.groupBy(F.col(doc_id).alias("shared_id")).agg(F.min(text_hash).alias("first_hash"), F.max(text_hash).alias("last_hash"))
                      .where("first_hash <> last_hash"), "shared-ids")
     keeps = F.col("first_hash").isNull() | (F.col("first_hash") == text_hash)
-    return (named.join(shared, F.col("doc_id") == F.col("shared_id"), "left")
-            .withColumn("doc_id", F.when(keeps, F.col("doc_id")).otherwise(own)).select(docs.columns))
+    return (own.join(shared, F.col(doc_id) == F.col("shared_id"), "left")
+            .withColumn(doc_id, F.when(keeps, F.col(doc_id)).otherwise(made_id)).select(*names.values()).toDF(*names))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without text or without any letter.
+    """Drop documents that are in no known language: those without a letter, and those that no language fits better than several others.
 
     If no document is labelled, no language can be told, and all documents with a letter stay.
     The later stages tell documents apart by id, so each text gets one of its own here.
     """
-    judged = language.identify_languages(with_own_ids(docs), F.lit(True))
-    return judged.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    own, names = apart(with_own_ids(docs))
+    judged = language.identify_languages(own, F.lit(True), id_col=names["doc_id"], text_col=names["text"], lang_col=names["lang"])
+    can_tell = bool(docs.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}")).take(1))
+    known = F.col("score") >= LEAST_SCORE if can_tell else F.col(names["text"]).rlike(r"\p{L}")
+    return judged.where(known).select(*names.values()).toDF(*names)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +70,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that each source comes near its target number of words."""
     passes = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    taken = mixing.mix_sources(docs, SOURCE_WEIGHTS, share=1.5, most=2).where("taken > 0").select("doc_id", passes.alias("passes"))
-    return docs.join(taken, "doc_id").withColumn("pass", F.explode(F.sequence(F.lit(1), "passes"))).select(docs.columns)
+    taken = mixing.mix_sources(docs, SOURCE_WEIGHTS, share=1.5, most=2).where("taken > 0").select(F.col("doc_id").alias("taken_id"), passes.alias("passes"))
+    own, names = apart(docs)
+    repeated = own.join(taken, F.col(names["doc_id"]) == F.col("taken_id")).withColumn("pass", F.explode(F.sequence(F.lit(1), "passes")))
+    return repeated.select(*names.values()).toDF(*names)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
