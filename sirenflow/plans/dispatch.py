@@ -140,7 +140,7 @@ def build_routing_store(edges: DataFrame, nodes: DataFrame, facilities: DataFram
     spark = edges.sparkSession
     path = new_path(spark, "road-map")
     routing.node_cubes(routing.road_nodes(edges, nodes), routing.SNAP_RADIUS_M).write.parquet(f"{path}/node_cubes")
-    routing.search_moves(edges).write.parquet(f"{path}/moves")
+    routing.search_moves(edges, nodes).write.parquet(f"{path}/moves")
     targets = routing.facility_nodes(facilities, spark.read.parquet(f"{path}/node_cubes"))
     return _stored_times(spark, path, facilities, routing.drive_times(spark.read.parquet(f"{path}/moves"), targets))
 
@@ -460,6 +460,21 @@ WHERE rank <= 5
 """
 
 
+def _unmatched_sql() -> str:
+    from .facilities import FACILITY_PREPARATION_SQL
+    from .incidents import PARSED_INCIDENTS_SQL
+    return f"""
+SELECT topic_partition, msg_offset, incident_id, severity, lat AS incident_lat, lon AS incident_lon,
+       CASE WHEN lat IS NULL OR lon IS NULL THEN 'no_location' ELSE 'out_of_range' END AS reason
+FROM (SELECT DISTINCT ON (topic_partition, msg_offset) topic_partition, msg_offset, ID AS incident_id, Severity AS severity,
+             Start_Lat AS lat, Start_Lng AS lon FROM ({PARSED_INCIDENTS_SQL})) i
+WHERE lat IS NULL OR lon IS NULL OR NOT EXISTS (
+    SELECT 1 FROM ({FACILITY_PREPARATION_SQL}) f WHERE f.lat IS NOT NULL AND f.lon IS NOT NULL AND {DISTANCE_SQL} <= 10000)
+"""
+
+
+UNMATCHED_INCIDENTS_SQL = _unmatched_sql()
+
 # Candidate lists flattened to one row per (message, rank).
 NEAREST_HOSPITALS_SQL = _nearest_hospitals_sql()
 

@@ -93,11 +93,6 @@ def facility_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("facility_id", "name", "lon", "lat", "state", "status", "beds", "icu_beds", "revised_at")
 
 
-def write_gold_hospitals(spark: SparkSession, folder: str, table: str) -> None:
-    """Write the clean registry as the table named ``table``, replacing its previous version."""
-    gold_hospitals(spark, folder).write.mode("overwrite").saveAsTable(table)
-
-
 def with_points(facilities: DataFrame) -> DataFrame:
     x, y, z = geo.ecef(F.col("lat"), F.col("lon"))
     return facilities.withColumns({"x": x, "y": y, "z": z,

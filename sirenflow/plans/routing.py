@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import geo
 from ..functions.roads import ONEWAY_BACKWARD, ONEWAY_FORWARD, speed_kmh, tag
 from ..operators.graph import connected_components, least_cost_to_targets, least_pair
+from ..operators.reach import least_costs_nearby
 from ..operators.spatial import cube_lists, nearest_within
 from ..sources.tables import read_table
 from . import facilities as fac
@@ -155,20 +157,18 @@ def hop_closure(moves: DataFrame, hops: int, cutoff: float) -> DataFrame:
 SEARCH_HOPS = 6
 
 
-def search_moves(edges: DataFrame, cutoff: float = MATRIX_CUTOFF_S, hops: int = SEARCH_HOPS) -> DataFrame:
-    """(src, dst, cost, length): the moves that a drive-time search over ``edges`` takes, up to ``hops`` edges each."""
-    moves = edges.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
-                         F.col("duration_s").alias("cost"), F.col("length_m").alias("length"))
-    return hop_closure(moves, hops, cutoff) if hops > 1 else moves
+def search_moves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(src, dst, cost, length, x, y, z): what a drive-time search needs of each edge, with the position of its end."""
+    x, y, z = geo.ecef(F.col("lat"), F.col("lon"))
+    ends = nodes.select(F.col("id").alias("dst"), x.alias("x"), y.alias("y"), z.alias("z"))
+    return edges.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"),
+                        F.col("duration_s").alias("cost"), F.col("length_m").alias("length")).join(ends, "dst").select("src", "dst", "cost", "length", "x", "y", "z")
 
 
 def drive_times(moves: DataFrame, targets: DataFrame, cutoff: float = MATRIX_CUTOFF_S) -> DataFrame:
     """(node_id, facility_id, duration_s, distance_m): least drive time from each node to each facility."""
-    seeds = targets.select(F.col("node_id").alias("state"), F.col("facility_id").alias("target"),
-                           F.lit(0.0).alias("cost"), F.lit(0.0).alias("length"))
-    best = least_cost_to_targets(seeds, moves, cutoff)
-    return best.select(F.col("state").alias("node_id"), F.col("target").alias("facility_id"),
-                       F.col("cost").alias("duration_s"), F.col("length").alias("distance_m"))
+    best = least_costs_nearby(moves, targets.select("node_id", F.col("facility_id").alias("target")), cutoff)
+    return best.select("node_id", F.col("target").alias("facility_id"), F.col("cost").alias("duration_s"), F.col("length").alias("distance_m"))
 
 
 PLACE = ["facility_id", "lat", "lon"]

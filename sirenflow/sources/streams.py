@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import TABLE_SCHEMAS
-
 MAX_MESSAGES_PER_BATCH = 100
 
 

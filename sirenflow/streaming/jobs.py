@@ -71,7 +71,11 @@ def start_dispatch_stream(stream: DataFrame, facility_table: str, store: dsp.Rou
 
 
 def run_dispatch_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Run the dispatch stream over a folder's incident_feed and return the published records."""
+    """Run the dispatch stream over a folder's incident_feed and return the published records.
+
+    A file stream can be limited to ``max_files`` a micro-batch; the number of messages in one is
+    limited where they come from Kafka (see ``kafka_incidents``).
+    """
     root = new_path(spark, "dispatch-stream")
     facilities = fac.facility_preparation(spark, folder)
     facilities.write.parquet(f"{root}/facilities")

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from sirenflow.functions import geo
+from sirenflow.operators import reach
 from sirenflow.operators.graph import NotConverged, connected_components, least_cost_to_targets
 from sirenflow.operators.ordered import running_sum, with_previous
 from sirenflow.operators.spatial import cube_lists, nearest_within, radius_pairs
@@ -52,6 +53,26 @@ def test_search_equals_dijkstra(spark, seed):
     assert got == want
 
 
+@pytest.mark.parametrize("group, labels", [(16, 20_000_000), (3, 100)])
+def test_regional_search_equals_dijkstra(spark, monkeypatch, group, labels):
+    monkeypatch.setattr(reach, "GROUP", group)
+    monkeypatch.setattr(reach, "LABELS", labels)
+    rnd = random.Random(group)
+    # Roads of a made-up map several times as wide as any route within the cutoff; the fastest ones set its size.
+    at = {n: (rnd.uniform(0, 3000), rnd.uniform(0, 600), 0.0) for n in range(150)}
+    edges = []
+    for a in at:
+        for b in sorted(at, key=lambda n: math.dist(at[a], at[n]))[1:5]:
+            length = math.ceil(math.dist(at[a], at[b]))
+            edges.append((a, b, float(math.ceil(length / rnd.choice([5, 10]))), float(length)))
+    edges.append((3, 4, None, 1.0))
+    targets = [(n, n) for n in range(0, 150, 7)] + [(999, 999), (0, 1000)]  # no road leads to 999; two targets share node 0
+    moves = spark.createDataFrame([(*e, *at[e[1]]) for e in edges], "src long, dst long, cost double, length double, x double, y double, z double")
+    found = reach.least_costs_nearby(moves, spark.createDataFrame(targets, "node_id long, target long"), 60.0).collect()
+    want = {(v, t): cl for n, t in targets for v, cl in _dijkstra([e for e in edges if e[2] is not None], n, 60.0).items()}
+    assert len(found) == len(want) and {(r.node_id, r.target): (r.cost, r.length) for r in found} == want
+
+
 def test_search_round_limit(spark):
     chain = [(i + 1, i, 1.0, 1.0) for i in range(10)]
     seeds = spark.createDataFrame([(0, 0, 0.0, 0.0)], "state long, target long, cost double, length double")
