@@ -69,8 +69,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of each document in a set of 64."""
-    return placement.place_rows(_table(spark, folder, "documents").select("doc_id", "source", "n_chars"), SHARDS)
+    """All documents, each with its shard in a set of 64."""
+    return placement.place_rows(_table(spark, folder, "documents"), SHARDS)
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
