@@ -3,7 +3,6 @@
 import zlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from sirenflow.llm import queries
 
