@@ -1,11 +1,9 @@
 """Values of jobs that only pass rows on or format them, worked out again in plain Python."""
 
 import datetime as dt
-import json
 import math
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
