@@ -6,6 +6,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sirenflow.functions import geo
 from sirenflow.operators import reach
@@ -209,3 +210,19 @@ def test_asof_latest_equals_brute_force(spark):
         cands = [(o, v) for kk, t, o, v in events if kk == k and t <= pt]
         want = max(cands)[1] if cands else None
         assert got[pid] == want, (pid, got[pid], want)
+
+
+def test_lists_that_are_not_broadcast_stay_on_executors(spark):
+    points = spark.range(50).select(F.col("id").alias("tid"), (F.col("id") / 1000).alias("lat"), F.lit(0.0).alias("lon"))
+    found = nearest_within(points.select(F.col("lat").alias("a"), F.col("lon").alias("b")), "a", "b",
+                           cube_lists(points, "lat", "lon", 200.0, ["tid"]), 200.0, 200.0, 1, ["tid"], ["tid"], "near")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("near[0].distance_m = 0").count() == 50
+
+
+def test_points_are_listed_only_in_cubes_that_the_surface_crosses(spark):
+    """Half of the 27 cubes around a point lie above or below the ground, where no other point can be."""
+    rnd = random.Random(5)
+    points = spark.createDataFrame([(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(500)], "tid long, lat double, lon double")
+    filed = cube_lists(points, "lat", "lon", 1000.0, ["tid"]).agg(F.sum(F.size("_items"))).first()[0]
+    assert filed < 500 * 15
