@@ -226,3 +226,14 @@ def test_points_are_listed_only_in_cubes_that_the_surface_crosses(spark):
     points = spark.createDataFrame([(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(500)], "tid long, lat double, lon double")
     filed = cube_lists(points, "lat", "lon", 1000.0, ["tid"]).agg(F.sum(F.size("_items"))).first()[0]
     assert filed < 500 * 15
+
+
+def test_roads_are_dealt_out_once_for_all_targets_at_a_node(spark, monkeypatch, request):
+    monkeypatch.setattr(reach, "GROUP", 1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true"))
+    moves = spark.createDataFrame([(1, 2, 5.0, 50.0, 0.0, 0.0, 0.0)], "src long, dst long, cost double, length double, x double, y double, z double")
+    targets = spark.createDataFrame([(2, t) for t in range(40)], "node_id long, target long")
+    found = reach.least_costs_nearby(moves, targets, 60.0)
+    assert found.where("node_id = 1").select(F.spark_partition_id()).distinct().count() == 1
+    assert sorted(tuple(r) for r in found.collect()) == sorted((n, t, c, 10 * c) for t in range(40) for n, c in ((1, 5.0), (2, 0.0)))
