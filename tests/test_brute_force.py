@@ -103,6 +103,14 @@ def test_turn_matrix_equals_dijkstra(spark, sf0001):
     _close(got, want)
 
 
+def test_turn_search_deals_out_single_moves(spark, sf0001):
+    """The rows searched grow with the turns of the map, not with the routes of several moves."""
+    edges, _, targets = routing.routing_inputs(spark, sf0001)
+    turns = routing.load_turns(spark, sf0001, edges)
+    moves = routing.turn_moves(edges, turns, spark.read.parquet(f"{sf0001}/osm_nodes.parquet"), targets)
+    assert turns.count() < moves.count() <= turns.count() + 2 * edges.count() + targets.count()
+
+
 def test_best_hospital_follows_rule(spark, sf0001):
     from sirenflow.functions.dispatch import REQUIRED_BEDS_BY_SEVERITY
     metrics = dispatch.travel_metrics(spark, sf0001).collect()
