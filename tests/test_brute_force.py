@@ -103,12 +103,16 @@ def test_turn_matrix_equals_dijkstra(spark, sf0001):
     _close(got, want)
 
 
-def test_turn_search_deals_out_single_moves(spark, sf0001):
+def test_turn_search_deals_out_single_moves(spark):
     """The rows searched grow with the turns of the map, not with the routes of several moves."""
-    edges, _, targets = routing.routing_inputs(spark, sf0001)
-    turns = routing.load_turns(spark, sf0001, edges)
-    moves = routing.turn_moves(edges, turns, spark.read.parquet(f"{sf0001}/osm_nodes.parquet"), targets)
-    assert turns.count() < moves.count() <= turns.count() + 2 * edges.count() + targets.count()
+    edge = "edge_id long, way_id long, from_node long, to_node long, duration_s double, length_m double"
+    edges = spark.createDataFrame([(i, i, i, i + 1, 10.0, 100.0) for i in range(8)], edge)  # a street of eight one-way pieces
+    nodes = spark.createDataFrame([(i, 0.0, i / 1000) for i in range(9)], "id long, lat double, lon double")
+    turns = routing.turn_pairs(edges, spark.createDataFrame([], "restriction string, from_way long, via_node long, to_way long"))
+    targets = spark.createDataFrame([(70, 8), (71, 8)], "facility_id long, node_id long")
+    assert routing.turn_moves(edges, turns, nodes, targets).count() == 7 + 8 + 1 + 1
+    found = {(r.node_id, r.facility_id): (r.duration_s, r.distance_m) for r in routing.turn_matrix(edges, turns, nodes, targets, 50.0).collect()}
+    assert found == {(8 - n, f): (10.0 * n, 100.0 * n) for n in range(6) for f in (70, 71)}
 
 
 def test_best_hospital_follows_rule(spark, sf0001):
