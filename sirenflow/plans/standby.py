@@ -48,11 +48,13 @@ def ranked_by_new_cover(cover: DataFrame) -> DataFrame:
 def standby_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Hospitals as waiting posts, those first that reach the most incidents within eight minutes that no earlier one reaches."""
     nodes, edges = read_table(spark, folder, "osm_nodes"), routing.load_edges(spark, folder)
-    cubes = routing.node_cubes(routing.road_nodes(edges, nodes), routing.SNAP_RADIUS_M)
-    posts = routing.facility_nodes(fac.facility_preparation(spark, folder), cubes)
     # The search runs towards its targets. Ambulances leave the posts, so all roads are turned round.
     turned = edges.select(F.col("to_node").alias("from_node"), F.col("from_node").alias("to_node"), "duration_s", "length_m")
-    reached = routing.drive_times(routing.search_moves(turned, nodes), posts, REACH_S)
+    moves = _written(routing.search_moves(turned, nodes), "turned-moves")
+    ends = moves.select(F.col("src").alias("from_node"), F.col("dst").alias("to_node"))
+    cubes = routing.node_cubes(_written(routing.road_nodes(ends, nodes), "road-nodes"), routing.SNAP_RADIUS_M)
+    posts = routing.facility_nodes(fac.facility_preparation(spark, folder), cubes)
+    reached = routing.drive_times(moves, posts, REACH_S)
 
     located = kept_incidents(spark, folder).where("Start_Lat IS NOT NULL AND Start_Lng IS NOT NULL")
     places = _written(routing.snap(located, "Start_Lat", "Start_Lng", cubes, routing.SNAP_RADIUS_M).where("node_id IS NOT NULL")

@@ -89,6 +89,15 @@ def test_first_dispatches_equal_those_picked_after_dispatch(spark, folder):
     assert spark_rows(marts.response_time_kpis(spark, folder)) == spark_rows(marts.kpis(after))
 
 
+def test_matrix_is_stored_without_the_lists_that_only_dispatch_needs(spark, folder, monkeypatch):
+    monkeypatch.setattr(dispatch, "_STORES", {})
+    routing.travel_matrix(spark, folder)
+    (_, _, store), = dispatch._STORES.values()
+    assert "node_cubes" not in vars(store.roads)
+    plan = store.matrix._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Generate" not in plan
+
+
 def test_both_join_forms_give_equal_dispatches(spark, folder, monkeypatch):
     small = spark_rows(dispatch.dispatch_records(spark, folder))
     monkeypatch.setattr(dispatch, "BROADCAST_BYTES", 0)

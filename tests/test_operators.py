@@ -237,3 +237,14 @@ def test_roads_are_dealt_out_once_for_all_targets_at_a_node(spark, monkeypatch,
     found = reach.least_costs_nearby(moves, targets, 60.0)
     assert found.where("node_id = 1").select(F.spark_partition_id()).distinct().count() == 1
     assert sorted(tuple(r) for r in found.collect()) == sorted((n, t, c, 10 * c) for t in range(40) for n, c in ((1, 5.0), (2, 0.0)))
+
+
+def test_wide_cubes_list_points_less_often_and_find_the_same(spark):
+    points = spark.range(4000).select(F.col("id").alias("tid"), (27 + F.rand(3) / 20).alias("lat"), (-120 + F.rand(4) / 20).alias("lon")).persist()
+    probes = spark.range(300).select("id", (27 + F.rand(5) / 20).alias("plat"), (-120 + F.rand(6) / 20).alias("plon")).persist()
+    narrow, wide = cube_lists(points, "lat", "lon", 300.0, ["tid"]), cube_lists(points, "lat", "lon", 600.0, ["tid"], 300.0)
+    listed = [c.agg(F.sum(F.size("_items"))).first()[0] for c in (narrow, wide)]
+    assert listed[1] < 0.7 * listed[0]
+    found = [{r["id"]: r["near"] for r in nearest_within(probes, "plat", "plon", c, size, 300.0, None, ["tid"], ["tid"], "near").collect()}
+             for c, size in ((narrow, 300.0), (wide, 600.0))]
+    assert found[0] == found[1] and any(found[0].values())
