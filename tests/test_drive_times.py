@@ -2,9 +2,11 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sirenflow.operators import reach
 from sirenflow.plans import dispatch, facilities, marts, routing
 from sirenflow.plans.incidents import parse_incidents
 from sirenflow.sources.schemas import DISPATCH_COLUMNS, TABLE_SCHEMAS
@@ -103,3 +105,30 @@ def test_both_join_forms_give_equal_dispatches(spark, folder, monkeypatch):
     monkeypatch.setattr(dispatch, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(dispatch, "_STORES", {})
     assert spark_rows(dispatch.dispatch_records(spark, folder)) == small
+
+
+def test_search_takes_only_roads_that_lead_to_its_targets():
+    nodes = np.arange(100)
+    roads = reach.Roads(nodes[:-1], nodes[1:], np.ones(99), np.full(99, 10.0), np.array([500]))
+    near = roads.leading_to(np.array([50, 500]), 3.0)
+    assert near.ids.tolist() == [47, 48, 49, 50, 500]
+    target, node, cost, length = near.routes_to(np.array([50, 500]), 3.0)
+    assert sorted(zip(target.tolist(), node.tolist(), cost.tolist(), length.tolist())) == [
+        (0, 47, 3.0, 30.0), (0, 48, 2.0, 20.0), (0, 49, 1.0, 10.0), (0, 50, 0.0, 0.0), (1, 500, 0.0, 0.0)]
+
+
+def test_many_hospitals_share_one_copy_of_the_roads(spark, monkeypatch):
+    """300 hospitals on a street of 301 nodes, searched in one group and in several, a few at a time and all together."""
+    moves = spark.range(300).selectExpr("id AS src", "id + 1 AS dst", "10D AS cost", "100D AS length", "6378137D AS x", "100D * (id + 1) AS y", "0D AS z")
+    targets = spark.range(1, 301).selectExpr("id AS node_id", "-id AS target")
+    want = {(n, -t): (10.0 * (t - n), 100.0 * (t - n)) for t in range(1, 301) for n in range(max(t - 5, 0), t + 1)}
+
+    def found():
+        rows = reach.least_costs_nearby(moves, targets, 50.0).collect()
+        assert len(rows) == len(want)
+        return {(r["node_id"], r["target"]): (r["cost"], r["length"]) for r in rows}
+
+    assert found() == want
+    for name, value in (("GROUP", 7), ("SIDE_M", 1.0), ("TOGETHER", 3), ("LABELS", 10), ("BATCH", 2)):
+        monkeypatch.setattr(reach, name, value)
+    assert found() == want
