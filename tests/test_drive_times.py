@@ -107,6 +107,15 @@ def test_both_join_forms_give_equal_dispatches(spark, folder, monkeypatch):
     assert spark_rows(dispatch.dispatch_records(spark, folder)) == small
 
 
+def test_dispatch_gathers_drive_times_of_incident_nodes_only(spark, folder, monkeypatch):
+    small = spark_rows(dispatch.dispatch_records(spark, folder))
+    monkeypatch.setattr(dispatch, "_STORES", {})
+    monkeypatch.setattr(dispatch.RoutingStore, "broadcast_costs", False)
+    records = dispatch.dispatch_records(spark, folder)
+    assert "LeftSemi" in records._jdf.queryExecution().optimizedPlan().toString()
+    assert spark_rows(records) == small
+
+
 def test_search_takes_only_roads_that_lead_to_its_targets():
     nodes = np.arange(100)
     roads = reach.Roads(nodes[:-1], nodes[1:], np.ones(99), np.full(99, 10.0), np.array([500]))
