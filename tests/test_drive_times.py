@@ -141,3 +141,39 @@ def test_many_hospitals_share_one_copy_of_the_roads(spark, monkeypatch):
     for name, value in (("GROUP", 7), ("SIDE_M", 1.0), ("TOGETHER", 3), ("LABELS", 10), ("BATCH", 2)):
         monkeypatch.setattr(reach, name, value)
     assert found() == want
+
+
+def test_only_drive_times_between_near_places_are_returned(spark):
+    """A street that turns back on itself: node 9 is 10 m from node 0, but the way there is 900 m long."""
+    def at(node):
+        return ["6378137D AS x", f"IF({node} < 5, 0D, 10D) AS y", f"100D * IF({node} < 5, {node}, 9 - {node}) AS z"]
+    moves = spark.range(1, 10).selectExpr("id AS src", "id - 1 AS dst", "10D AS cost", "100D AS length", *at("(id - 1)"))
+    places = spark.range(10).selectExpr("id AS node_id", *at("id"))
+    targets = spark.createDataFrame([(0, -1), (0, -2), (7, -3)], "node_id long, target long")
+    found = reach.least_costs_nearby(moves, targets, 90.0, places, 150.0).collect()
+    assert sorted(tuple(r) for r in found) == sorted(
+        [(n, t, 10.0 * n, 100.0 * n) for n in (0, 1, 8, 9) for t in (-1, -2)] + [(7, -3, 0.0, 0.0), (8, -3, 10.0, 100.0)])
+
+
+def test_dispatch_stores_only_drive_times_that_it_can_ask_for(spark, folder, monkeypatch):
+    monkeypatch.setattr(dispatch, "_STORES", {})
+    monkeypatch.setattr(dispatch, "NEARBY_M", 3000.0)
+    dispatch.dispatch_records(spark, folder)
+    (_, _, store), = dispatch._STORES.values()
+    assert "matrix" not in vars(store)
+    near, full = _times(store.nearby), _times(store.matrix)
+    assert 0 < len(near) < len(full)
+    _close(near, {pair: full[pair] for pair in near})
+
+
+def test_dispatch_gathers_drive_times_of_candidates_only(spark, folder, monkeypatch):
+    store = dispatch.routing_store(spark, folder)
+    node, known = min(_times(store.nearby))
+    asked = spark.createDataFrame([(node, [(known, "A", 0.0, 0.0, 1, 5.0)])],
+                                  "node_id long, candidates array<struct<facility_id:long,name:string,lat:double,lon:double,icu_beds:int,distance_m:double>>")
+    gathered = []
+    monkeypatch.setitem(vars(store), "broadcast_costs", False)
+    monkeypatch.setattr(dispatch, "node_costs", lambda times, f=dispatch.node_costs: gathered.append(times) or f(times))
+    routed = dispatch.with_stored_times(asked, store).first()["routed"]
+    assert [(r["node_id"], r["facility_id"]) for r in gathered[0].collect()] == [(node, known)]
+    assert routed[0]["duration_sec"] == _times(store.nearby)[(node, known)][0]
