@@ -159,6 +159,8 @@ def test_dispatch_stores_only_drive_times_that_it_can_ask_for(spark, folder, mon
     monkeypatch.setattr(dispatch, "_STORES", {})
     monkeypatch.setattr(dispatch, "NEARBY_M", 3000.0)
     dispatch.dispatch_records(spark, folder)
+    routing.hospital_catchment(spark, folder)
+    routing.isochrone_coverage(spark, folder)
     (_, _, store), = dispatch._STORES.values()
     assert "matrix" not in vars(store)
     near, full = _times(store.nearby), _times(store.matrix)
